@@ -9,18 +9,22 @@ from postlens.functions.text import clean_col, words_col
 from postlens.functions.timecols import MICROS_PER_HOUR, millis_between, utc_day, utc_hour
 from postlens.operators.posts import normalized_lang
 
-AUTHOR = F.col("user.screen_name")
-IS_RT = F.col("retweeted_status").isNotNull()
+def _author() -> Column:
+    return F.col("user.screen_name")
+
+
+def _is_rt() -> Column:
+    return F.col("retweeted_status").isNotNull()
 
 
 def author_activity(distinct: DataFrame) -> DataFrame:
     """Per author: statuses, retweets, distinct topics and active span (hash aggregation, skew-safe)."""
     return (
-        distinct.where(AUTHOR.isNotNull())
-        .groupBy(AUTHOR.alias("author"))
+        distinct.where(_author().isNotNull())
+        .groupBy(_author().alias("author"))
         .agg(
             F.count(F.lit(1)).alias("n_statuses"),
-            F.count(F.when(IS_RT, 1)).alias("n_retweets"),
+            F.count(F.when(_is_rt(), 1)).alias("n_retweets"),
             F.count_distinct("topic").alias("n_topics"),
             F.min("created_at").alias("first_created_at"),
             F.max("created_at").alias("last_created_at"),
@@ -38,7 +42,7 @@ def retweet_cascades(distinct: DataFrame) -> DataFrame:
     rts = distinct.where(F.col("retweeted_status.id").isNotNull())
     cascades = rts.groupBy(F.col("retweeted_status.id").alias("original_id")).agg(
         F.count(F.lit(1)).alias("n_retweets"),
-        F.count_distinct(AUTHOR).alias("n_retweeters"),
+        F.count_distinct(_author()).alias("n_retweeters"),
         F.min("created_at").alias("first_retweet_at"),
         F.max("created_at").alias("last_retweet_at"),
         F.max("retweeted_status.retweet_count").alias("max_retweet_count"),
@@ -61,8 +65,8 @@ def hourly_volume(distinct: DataFrame) -> DataFrame:
     """Statuses, retweets and distinct authors per topic and UTC hour."""
     return distinct.groupBy("topic", utc_hour(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_statuses"),
-        F.count(F.when(IS_RT, 1)).alias("n_retweets"),
-        F.count_distinct(AUTHOR).alias("n_authors"),
+        F.count(F.when(_is_rt(), 1)).alias("n_retweets"),
+        F.count_distinct(_author()).alias("n_authors"),
     )
 
 
@@ -94,8 +98,8 @@ def topic_overview(statuses: DataFrame, distinct: DataFrame, runs: DataFrame) ->
     )
     per_status = distinct.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_statuses"),
-        F.count(F.when(IS_RT, 1)).alias("n_retweets"),
-        F.count_distinct(AUTHOR).alias("n_authors"),
+        F.count(F.when(_is_rt(), 1)).alias("n_retweets"),
+        F.count_distinct(_author()).alias("n_authors"),
     )
     per_run = runs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_runs"))
     out = deliveries.join(per_status, "topic", "full").join(per_run, "topic", "full")
@@ -114,7 +118,7 @@ def topic_overview(statuses: DataFrame, distinct: DataFrame, runs: DataFrame) ->
 
 def stopword_share(distinct: DataFrame, stopwords: list[str]) -> DataFrame:
     """Per normalised language: cleaned words, how many are stop words, and the share."""
-    text = F.when(IS_RT, F.col("retweeted_status.text")).otherwise(F.col("text"))
+    text = F.when(_is_rt(), F.col("retweeted_status.text")).otherwise(F.col("text"))
     words = words_col(clean_col(text))
     is_stop = (lambda w: w.isin(*stopwords)) if stopwords else (lambda w: F.lit(False))
     per = distinct.select(
@@ -128,8 +132,8 @@ def stopword_share(distinct: DataFrame, stopwords: list[str]) -> DataFrame:
 
 def duplicate_texts(distinct: DataFrame, min_authors: int = 3) -> DataFrame:
     """Cleaned original texts posted by at least ``min_authors`` distinct authors."""
-    base = distinct.where(~IS_RT & AUTHOR.isNotNull()).select(
-        clean_col(F.col("text")).alias("clean"), AUTHOR.alias("author"), "created_at"
+    base = distinct.where(~_is_rt() & _author().isNotNull()).select(
+        clean_col(F.col("text")).alias("clean"), _author().alias("author"), "created_at"
     ).where(F.col("clean") != "")
     agg = base.groupBy("clean").agg(
         F.count(F.lit(1)).alias("n_statuses"),
@@ -150,8 +154,8 @@ def author_sessions(distinct: DataFrame, gap_minutes: int = 30) -> DataFrame:
     sum over fragments, which are far fewer than statuses.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    rows = distinct.where(AUTHOR.isNotNull()).select(
-        AUTHOR.alias("author"), F.unix_micros(F.col("created_at")).alias("ts"),
+    rows = distinct.where(_author().isNotNull()).select(
+        _author().alias("author"), F.unix_micros(F.col("created_at")).alias("ts"),
         utc_day(F.col("created_at")).alias("day"),
     )
     in_day = Window.partitionBy("author", "day").orderBy("ts")
@@ -181,9 +185,9 @@ def author_sessions(distinct: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def approx_distinct_authors(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ count of distinct authors per topic and UTC day (every delivery counts)."""
     return (
-        statuses.where(AUTHOR.isNotNull())
+        statuses.where(_author().isNotNull())
         .groupBy("topic", utc_day(F.col("created_at")).alias("day"))
-        .agg(F.approx_count_distinct(AUTHOR, rsd).alias("n_authors"))
+        .agg(F.approx_count_distinct(_author(), rsd).alias("n_authors"))
     )
 
 
@@ -198,8 +202,8 @@ def approx_engagement_quantiles(distinct: DataFrame, accuracy: int = 10_000) ->
 
 def mention_edges(distinct: DataFrame) -> DataFrame:
     """Author-to-mentioned-user edges with occurrence and status counts (exact case)."""
-    pairs = distinct.where(AUTHOR.isNotNull()).select(
-        "id", AUTHOR.alias("source"), F.explode(F.coalesce("mentions", F.array().cast("array<string>"))).alias("target")
+    pairs = distinct.where(_author().isNotNull()).select(
+        "id", _author().alias("source"), F.explode(F.coalesce("mentions", F.array().cast("array<string>"))).alias("target")
     ).where(F.col("target").isNotNull())
     per_status = pairs.groupBy("source", "target", "id").agg(F.count(F.lit(1)).alias("m"))
     return per_status.groupBy("source", "target").agg(

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from postlens.functions.timecols import utc_day
 
-EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
 
 
 def tag_terms(col: str = "hashtags") -> Column:
     """Non-null hashtag elements lower-cased by Unicode default rules, repeats kept."""
-    tags = F.coalesce(F.col(col), EMPTY)
+    tags = F.coalesce(F.col(col), _empty())
     return F.transform(F.filter(tags, lambda t: t.isNotNull()), lambda t: F.lower(t))
 
 
@@ -25,7 +27,7 @@ def carried_terms(col: str = "hashtags") -> Column:
 
 def hashtag_spellings(distinct: DataFrame) -> DataFrame:
     """``(term, spelling, n_occurrences)`` of every written form of each hashtag."""
-    occ = distinct.select(F.explode(F.coalesce("hashtags", EMPTY)).alias("spelling")).where(F.col("spelling").isNotNull())
+    occ = distinct.select(F.explode(F.coalesce("hashtags", _empty())).alias("spelling")).where(F.col("spelling").isNotNull())
     return occ.groupBy(F.lower("spelling").alias("term"), "spelling").agg(F.count(F.lit(1)).alias("n_occurrences"))
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_col, tokens_col, words_col
-from postlens.sources.wordlists import collect_bounded
 
 #: Largest number of collection runs joined by broadcast.
 MAX_BROADCAST_RUNS = 100_000
@@ -36,13 +35,13 @@ def first_delivery(statuses: DataFrame, order_col: str = "received_at") -> DataF
     return statuses.groupBy("id").agg(packed).select("id", *[F.col(f"_d.{c}").alias(c) for c in cols])
 
 
-def resolved_text(rt: Column | None = None) -> Column:
+def resolved_text() -> Column:
     """The original's text for a retweet, else the status's own text (may be null)."""
     return F.when(F.col("retweeted_status").isNotNull(), F.col("retweeted_status.text")).otherwise(F.col("text"))
 
 
-def resolve_retweets(statuses: DataFrame) -> DataFrame:
-    """Post fields of each status.
+def resolve_retweets(statuses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Post fields of each status (plus the ``carry`` columns unchanged).
 
     A retweet takes text, author and counters from its original; language,
     entities, topic and time stay the outer status's. Null text becomes '',
@@ -66,6 +65,7 @@ def resolve_retweets(statuses: DataFrame) -> DataFrame:
         is_rt.alias("is_retweet"),
         F.coalesce(F.col("hashtags"), empty).alias("hashtags"),
         F.coalesce(F.col("mentions"), empty).alias("mentions"),
+        *carry,
     )
 
 
@@ -111,22 +111,22 @@ def keep_by_runs(posts: DataFrame, runs: DataFrame) -> DataFrame:
     return posts.join(pr, cond, "left_semi")
 
 
-def build_posts(statuses: DataFrame, runs: DataFrame, stopwords: list[str]) -> DataFrame:
-    """The producer's posts: one per kept status id, cleaned and tokenised."""
-    latest = latest_delivery(statuses)
-    resolved = resolve_retweets(latest).withColumn("clean", clean_col(F.col("text")))
+def posts_from_deliveries(deliveries: DataFrame, runs: DataFrame, stopwords: list[str],
+                          carry: tuple[str, ...] = ()) -> DataFrame:
+    """Posts of already-chosen deliveries: resolved, cleaned, kept by their runs, tokenised."""
+    resolved = resolve_retweets(deliveries, carry).withColumn("clean", clean_col(F.col("text")))
     kept = keep_by_runs(resolved, runs)
     return kept.withColumn("tokens", tokens_col(F.col("clean"), stopwords))
 
 
+def build_posts(statuses: DataFrame, runs: DataFrame, stopwords: list[str]) -> DataFrame:
+    """The producer's posts: one per kept status id, cleaned and tokenised."""
+    return posts_from_deliveries(latest_delivery(statuses), runs, stopwords)
+
+
 def clean_statuses(statuses: DataFrame, stopwords: list[str]) -> DataFrame:
     """``(id, text, clean, tokens)`` for each distinct (id, resolved text) of the landed statuses."""
     text = F.coalesce(resolved_text(), F.lit(""))
     base = statuses.select("id", text.alias("text")).distinct()
     clean = clean_col(F.col("text"))
     return base.select("id", "text", clean.alias("clean")).withColumn("tokens", tokens_col(F.col("clean"), stopwords))
-
-
-def runs_count(runs: DataFrame) -> int:
-    """Number of runs (bounded collect check)."""
-    return len(collect_bounded(runs.select("run_id"), MAX_BROADCAST_RUNS))
