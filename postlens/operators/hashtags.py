@@ -38,13 +38,14 @@ def hashtag_cooccurrence(distinct: DataFrame) -> DataFrame:
     so the work is per row and a popular tag costs nothing extra; the pair counts
     are one partial-then-final aggregation.
     """
-    tags = F.array_sort(carried_terms())
+    tags = F.col("_tags")
     n = F.size(tags)
     pairs = F.flatten(
         F.transform(tags, lambda a, i: F.transform(F.slice(tags, i + 2, F.greatest(n - i - 1, F.lit(0))),
                                                    lambda b: F.struct(a.alias("term_a"), b.alias("term_b"))))
     )
-    exploded = distinct.select(F.explode(pairs).alias("p")).select("p.term_a", "p.term_b")
+    sorted_tags = distinct.select(F.array_sort(carried_terms()).alias("_tags"))
+    exploded = sorted_tags.select(F.explode(pairs).alias("p")).select("p.term_a", "p.term_b")
     return exploded.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("n_statuses"))
 
 

@@ -104,11 +104,12 @@ def keep_by_runs(posts: DataFrame, runs: DataFrame) -> DataFrame:
     kept at most once and, with the small run table broadcast, there is no shuffle.
     """
     pr = _broadcast_if_small(prepared_runs(runs), MAX_BROADCAST_RUNS)
-    words = words_col(F.col("clean"))
-    lang_ok = (F.size(F.col("run_langs")) == 0) | F.array_contains(F.col("run_langs"), normalized_lang(F.col("lang")))
+    words = F.col("_words")
+    lang_ok = (F.size(F.col("run_langs")) == 0) | F.array_contains(F.col("run_langs"), F.col("_lang"))
     kw_ok = F.exists(F.col("run_keywords"), lambda kw: keyword_matches(kw, words))
     cond = (F.col("topic") == F.col("run_topic")) & F.coalesce(lang_ok, F.lit(False)) & kw_ok
-    return posts.join(pr, cond, "left_semi")
+    keyed = posts.withColumn("_words", words_col(F.col("clean"))).withColumn("_lang", normalized_lang(F.col("lang")))
+    return keyed.join(pr, cond, "left_semi").drop("_words", "_lang")
 
 
 def posts_from_deliveries(deliveries: DataFrame, runs: DataFrame, stopwords: list[str],
