@@ -52,3 +52,39 @@ def channel_message_audit(spark: SparkSession, folder: str) -> DataFrame:
 def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed landed messages with the reason."""
     return C.quarantine(Inputs(spark, folder).table("channel_messages"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+LOAD_STOPWORDS_SQL = r"""
+SELECT DISTINCT regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g') AS word
+FROM stopword_lines
+WHERE regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g') <> ''"""
+
+LOAD_LEXICON_SQL = r"""
+WITH e AS (
+  SELECT CASE WHEN regexp_extract(file, '([^/]+)/[^/]+$', 1) = 'emoji' THEN NULL
+              ELSE regexp_extract(file, '([^/]+)/[^/]+$', 1) END AS lang,
+         regexp_extract(file, '([^/]+)\.txt$', 1) AS emotion,
+         regexp_replace(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', ''),
+                        '^[ \t]+|[ \t]+$', '', 'g') AS term
+  FROM lexicon_lines)
+SELECT DISTINCT lang, emotion, term FROM e WHERE term <> ''"""
+
+CHANNEL_MESSAGE_AUDIT_SQL = r"""
+WITH m AS (
+  SELECT channel, kafka_partition, kafka_offset, count(*) AS copies, any_value(value) AS value, any_value(key) AS key
+  FROM channel_messages GROUP BY 1, 2, 3),
+f AS (SELECT *, string_split(value, '£&€') AS parts FROM m),
+b AS (
+  SELECT *, CASE
+    WHEN channel = 'tweet' THEN
+      value IS NULL OR len(parts) < 6
+      OR NOT regexp_full_match(parts[len(parts) - 4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+      OR try_strptime(parts[len(parts) - 4], '%Y-%m-%d %H:%M:%S.%g') IS NULL
+      OR NOT regexp_full_match(parts[len(parts) - 1], '[+-]?[0-9]+') OR TRY_CAST(parts[len(parts) - 1] AS BIGINT) IS NULL
+      OR NOT regexp_full_match(parts[len(parts)], '[+-]?[0-9]+') OR TRY_CAST(parts[len(parts)] AS BIGINT) IS NULL
+    ELSE value IS NULL OR strpos(value, ';') = 0 END AS bad
+  FROM f)
+SELECT channel, sum(copies)::BIGINT AS n_rows, count(*) AS n_messages, count(*) FILTER (WHERE bad) AS n_malformed,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_key
+FROM b GROUP BY 1"""

@@ -166,3 +166,140 @@ def emoji_usage(spark: SparkSession, folder: str) -> DataFrame:
     return occ.groupBy("topic", "alias").agg(
         F.count(F.lit(1)).alias("n_occurrences"), F.count_distinct("id").alias("n_statuses")
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables, for the
+# default parameters. The tests compare the DataFrame plans with it.
+_DISTINCT = """distinct_statuses AS (
+  SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)"""
+_UTC_DAY = "CAST(timezone('UTC', created_at) AS DATE)"
+
+AUTHOR_ACTIVITY_SQL = f"""
+WITH {_DISTINCT}
+SELECT "user".screen_name AS author, count(*) AS n_statuses, count(retweeted_status) AS n_retweets,
+       count(DISTINCT topic) AS n_topics, min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM distinct_statuses WHERE "user".screen_name IS NOT NULL GROUP BY 1"""
+
+RETWEET_CASCADES_SQL = f"""
+WITH {_DISTINCT}
+SELECT retweeted_status.id AS original_id, count(*) AS n_retweets, count(DISTINCT "user".screen_name) AS n_retweeters,
+       min(created_at) AS first_retweet_at, max(created_at) AS last_retweet_at,
+       max(retweeted_status.retweet_count) AS max_retweet_count,
+       retweeted_status.id IN (SELECT id FROM statuses) AS in_table
+FROM distinct_statuses WHERE retweeted_status.id IS NOT NULL GROUP BY 1"""
+
+VIRAL_ORIGINALS_SQL = f"""
+WITH {_DISTINCT}, c AS (
+  SELECT retweeted_status.id AS original_id, count(*) AS n_retweets, count(DISTINCT "user".screen_name) AS n_retweeters
+  FROM distinct_statuses WHERE retweeted_status.id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_retweets DESC, original_id) AS INTEGER) AS rank, original_id, n_retweets, n_retweeters
+FROM c ORDER BY n_retweets DESC, original_id LIMIT 10"""
+
+HOURLY_VOLUME_SQL = f"""
+WITH {_DISTINCT}
+SELECT topic, date_trunc('hour', timezone('UTC', created_at)) AS hour, count(*) AS n_statuses,
+       count(retweeted_status) AS n_retweets, count(DISTINCT "user".screen_name) AS n_authors
+FROM distinct_statuses GROUP BY 1, 2"""
+
+LANGUAGE_MIX_SQL = f"""
+WITH {_DISTINCT}, c AS (SELECT topic, lower(trim(lang)) AS lang, count(*) AS n_statuses FROM distinct_statuses GROUP BY 1, 2)
+SELECT topic, lang, n_statuses, n_statuses / sum(n_statuses) OVER (PARTITION BY topic) AS share FROM c"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT topic, {_UTC_DAY} AS day, count(*) AS n_deliveries,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000) AS n_late,
+       max(floor((epoch_us(received_at) - epoch_us(created_at)) / 1000))::BIGINT AS max_delay_ms
+FROM statuses GROUP BY 1, 2"""
+
+TOPIC_OVERVIEW_SQL = f"""
+WITH {_DISTINCT},
+d AS (SELECT topic, count(*) AS n_deliveries, min(created_at) AS f, max(created_at) AS l FROM statuses GROUP BY 1),
+s AS (SELECT topic, count(*) AS n_statuses, count(retweeted_status) AS n_retweets,
+             count(DISTINCT "user".screen_name) AS n_authors FROM distinct_statuses GROUP BY 1),
+r AS (SELECT topic, count(*) AS n_runs FROM topic_runs GROUP BY 1),
+t AS (SELECT topic FROM d UNION SELECT topic FROM r)
+SELECT t.topic, coalesce(n_deliveries, 0) AS n_deliveries, coalesce(n_statuses, 0) AS n_statuses,
+       coalesce(n_retweets, 0) AS n_retweets, coalesce(n_authors, 0) AS n_authors,
+       d.f AS first_created_at, d.l AS last_created_at, coalesce(n_runs, 0) AS n_runs
+FROM t LEFT JOIN d USING (topic) LEFT JOIN s USING (topic) LEFT JOIN r USING (topic)"""
+
+MENTION_EDGES_SQL = f"""
+WITH {_DISTINCT},
+p AS (SELECT id, "user".screen_name AS source, unnest(mentions) AS target FROM distinct_statuses
+      WHERE "user".screen_name IS NOT NULL)
+SELECT source, target, count(*) AS n_mentions, count(DISTINCT id) AS n_statuses FROM p
+WHERE target IS NOT NULL GROUP BY 1, 2"""
+
+HASHTAG_SPELLINGS_SQL = f"""
+WITH {_DISTINCT}, o AS (SELECT unnest(hashtags) AS spelling FROM distinct_statuses)
+SELECT lower(spelling) AS term, spelling, count(*) AS n_occurrences FROM o WHERE spelling IS NOT NULL GROUP BY 1, 2"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH {_DISTINCT},
+t AS (SELECT DISTINCT id, lower(unnest(hashtags)) AS term FROM distinct_statuses),
+t2 AS (SELECT * FROM t WHERE term IS NOT NULL)
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_statuses
+FROM t2 a JOIN t2 b ON a.id = b.id AND a.term < b.term GROUP BY 1, 2"""
+
+HASHTAG_DAILY_TREND_SQL = f"""
+WITH {_DISTINCT},
+o AS (SELECT topic, {_UTC_DAY} AS day, lower(unnest(hashtags)) AS term FROM distinct_statuses),
+c AS (SELECT topic, term, day, count(*) AS n FROM o WHERE term IS NOT NULL GROUP BY 1, 2, 3)
+SELECT c.topic, c.term, c.day, c.n, coalesce(p.n, 0) AS prev_n, c.n - coalesce(p.n, 0) AS change
+FROM c LEFT JOIN c p ON p.topic = c.topic AND p.term = c.term AND p.day = c.day - INTERVAL 1 DAY"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH {_DISTINCT},
+o AS (SELECT topic, {_UTC_DAY} AS day, lower(unnest(hashtags)) AS term FROM distinct_statuses),
+c AS (SELECT topic, term,
+             count(*) FILTER (WHERE day = DATE '2026-03-14') AS n_day,
+             count(*) FILTER (WHERE day >= DATE '2026-03-07' AND day < DATE '2026-03-14') / 7.0 AS baseline
+      FROM o WHERE term IS NOT NULL GROUP BY 1, 2)
+SELECT topic, term, n_day, baseline::DOUBLE AS baseline,
+       CASE WHEN baseline > 0 THEN n_day / baseline END::DOUBLE AS ratio
+FROM c WHERE n_day >= 5 AND n_day >= 3 * baseline"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH {_DISTINCT},
+t AS (SELECT DISTINCT id, topic, created_at, lower(unnest(hashtags)) AS term FROM distinct_statuses)
+SELECT topic, term, min(created_at) AS first_created_at, arg_min(id, (created_at, id)) AS first_id, count(*) AS n_statuses
+FROM t WHERE term IS NOT NULL GROUP BY 1, 2"""
+
+VALIDATE_STATUSES_SQL = """
+WITH s AS (
+  SELECT id, received_at,
+    CASE
+      WHEN topic NOT IN (SELECT topic FROM topic_runs) THEN 'unknown topic'
+      WHEN (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status."user".screen_name ELSE "user".screen_name END)
+           IS NULL
+        OR (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status."user".screen_name ELSE "user".screen_name END)
+           = '' THEN 'no author'
+      WHEN (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.text ELSE text END) IS NULL THEN 'no text'
+      WHEN received_at < created_at THEN 'clock skew'
+      WHEN (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.favorite_count ELSE favorite_count END) IS NULL
+        OR (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.retweet_count ELSE retweet_count END) IS NULL
+        OR (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.favorite_count ELSE favorite_count END) < 0
+        OR (CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.retweet_count ELSE retweet_count END) < 0
+        THEN 'bad counter'
+    END AS reason
+  FROM statuses)
+SELECT DISTINCT id, received_at, reason FROM s WHERE reason IS NOT NULL"""
+
+DEDUPE_DELIVERIES_SQL = """
+SELECT id, arg_max(topic, received_at) AS topic, arg_max(favorite_count, received_at) AS favorite_count,
+       arg_max(retweet_count, received_at) AS retweet_count, count(*) AS n_deliveries,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM statuses GROUP BY id"""
+
+COMPACT_COUNT_DELTAS_SQL = """
+WITH a AS (
+  SELECT 'hashtag' AS kind, * FROM stored_hashtags UNION ALL
+  SELECT 'word' AS kind, * FROM stored_words UNION ALL
+  SELECT 'mention' AS kind, * FROM stored_mentions)
+SELECT kind, topic, CAST(timezone('UTC', created_at) AS DATE) AS day, term,
+       sum(frequency)::BIGINT AS frequency, count(*) AS n_rows
+FROM a GROUP BY 1, 2, 3, 4"""
+
+APPROX_ENGAGEMENT_COUNTS_SQL = f"""
+WITH {_DISTINCT}
+SELECT topic, count(*) AS n_statuses FROM distinct_statuses GROUP BY 1"""
