@@ -182,12 +182,17 @@ def author_sessions(distinct: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def approx_distinct_authors(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ count of distinct authors per topic and UTC day (every delivery counts)."""
+def approx_distinct_authors(statuses: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct authors per topic and UTC day from a mergeable HLL sketch (every delivery counts).
+
+    The DataSketches HLL keeps exact coupons while a group is small and moves
+    to a 2^lg_k-register estimate (about 0.8% relative error at lg_k=14) as it
+    grows; its memory per group is bounded and sketches of days can be merged.
+    """
     return (
         statuses.where(_author().isNotNull())
         .groupBy("topic", utc_day(F.col("created_at")).alias("day"))
-        .agg(F.approx_count_distinct(_author(), rsd).alias("n_authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_author(), lg_k)).alias("n_authors"))
     )
 
 
