@@ -50,6 +50,9 @@ def write_partitioned(df: DataFrame, path: str, batch: str, time_col: str = "cre
     out = df.withColumn("topic_dir", F.col("topic")).withColumn("day", utc_day(F.col(time_col))).withColumn(
         "batch", F.lit(batch)
     )
+    # Cluster rows by their directory so each (topic, day) of a batch is one
+    # file written by one task, instead of one small file per task and directory.
+    out = out.repartition("topic_dir", "day")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
