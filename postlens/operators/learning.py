@@ -108,7 +108,7 @@ def emotion_classifier(posts_scored: DataFrame) -> DataFrame:
     )
 
 
-def hashtag_profiles(distinct: DataFrame, dims: int = 512) -> DataFrame:
+def hashtag_profiles(distinct: DataFrame, dims: int = 128) -> DataFrame:
     """``(term, n_statuses, features)``: each hashtag's co-occurrence counts hashed into ``dims`` buckets.
 
     Pair counts are aggregated first, then folded into at most ``dims`` buckets
@@ -130,7 +130,7 @@ def hashtag_profiles(distinct: DataFrame, dims: int = 512) -> DataFrame:
     return counts.join(feats, "term")
 
 
-def hashtag_clusters(distinct: DataFrame, k: int = 8, dims: int = 512, seed: int = 7) -> DataFrame:
+def hashtag_clusters(distinct: DataFrame, k: int = 8, dims: int = 128, seed: int = 7) -> DataFrame:
     """``(term, cluster, n_statuses)``: k-means themes over the hashtags' co-occurrence profiles.
 
     Hashtags that never share a status with another tag have no profile and

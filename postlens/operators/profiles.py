@@ -25,6 +25,22 @@ def merge_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def upsert_profiles(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+    """Merge new snapshots into a current profile table (as produced by :func:`merge_profiles`).
+
+    The result equals :func:`merge_profiles` over all snapshots ever merged,
+    whatever the order of batches: the latest snapshot wins per user key and
+    snapshot counts add up.
+    """
+    incoming = merge_profiles(snapshots)
+    if current is None:
+        return incoming
+    both = current.select(*incoming.columns).unionByName(incoming)
+    latest = F.max_by(F.struct(*PROFILE_FIELDS), F.col("fetched_at")).alias("p")
+    return both.groupBy("user_key").agg(latest, F.sum("n_snapshots").cast("bigint").alias("n_snapshots")).select(
+        "user_key", *[F.col(f"p.{c}").alias(c) for c in PROFILE_FIELDS], "n_snapshots")
+
+
 def enrich_ranked_users(ranked: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the current profile of each ranked term (matched on ASCII-lower-cased screen name).
 

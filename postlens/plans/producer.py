@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import posts as P
 from postlens.plans.inputs import Inputs
 from postlens.sources import channels as C
+from postlens.sources import store
 from postlens.sources import wordlists as W
 
 POST_COLUMNS = ["id", "created_at", "topic", "lang", "text", "user_name", "like_count", "retweet_count",
@@ -34,6 +38,20 @@ def ingest_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).posts().select(*POST_COLUMNS)
 
 
+def write_posts(spark: SparkSession, folder: str, target: str, batch: str = "batch") -> None:
+    """Write the posts of the landed statuses into a table partitioned by topic and day.
+
+    The layout and the per-row ``version``/``sign`` columns are those the
+    streaming post pipeline writes, so batch and streaming runs read back the
+    same posts with :func:`postlens.streaming.jobs.read_post_tables`.
+    """
+    i = Inputs(spark, folder)
+    posts = P.latest_delivery(i.table("statuses"))
+    versioned = posts.withColumn("version", F.unix_micros("received_at")).withColumn("sign", F.lit(1))
+    out = P.posts_from_deliveries(versioned, i.table("topic_runs"), i.stopword_list, carry=("version", "sign"))
+    store.write_partitioned(out.select(*POST_COLUMNS, "version", "sign"), os.path.join(target, "posts"), batch)
+
+
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The five channel messages of every post."""
     return C.route_messages(Inputs(spark, folder).posts())

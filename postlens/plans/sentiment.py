@@ -72,6 +72,20 @@ def backfill_missing_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return S.score(toks, S.Lexicon(i.lexicon), None, ["id", "created_at", "topic"]).select(*SCORED)
 
 
+def append_scores(spark: SparkSession, folder: str, target: str, batch: str = "scores") -> None:
+    """Write the posts' scores into the stored sentiment table at ``target`` (its own batch partition)."""
+    from postlens.sources import store
+
+    store.write_partitioned(score_sentiment(spark, folder), target, batch)
+
+
+def append_backfill(spark: SparkSession, folder: str, target: str, batch: str = "backfill") -> None:
+    """Append scores for stored tweets that have none; existing rows and partitions are left untouched."""
+    from postlens.sources import store
+
+    store.write_partitioned(backfill_missing_sentiment(spark, folder), target, batch)
+
+
 def sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Mean shares per topic and UTC hour."""
     s = score_sentiment(spark, folder)

@@ -142,3 +142,17 @@ def test_emoji_usage(spark, sf001, data):
                 i += 1
     expected = {(t, a, n, len(sts[(t, a)])) for (t, a), n in occ.items()}
     assert {tuple(r) for r in ST.emoji_usage(spark, sf001).collect()} == expected
+
+
+def test_delivery_merge_any_order(spark, sf001):
+    from postlens.operators import audit as AU
+
+    raw = read_table(spark, sf001, "statuses")
+    a, b = raw.randomSplit([0.5, 0.5], seed=5)
+    key = lambda df: sorted(map(tuple, df.select("id", "n_deliveries", "first_received_at", "last_received_at",
+                                                 "favorite_count").collect()))
+    whole = key(AU.merge_deliveries(None, raw))
+    assert key(AU.merge_deliveries(AU.merge_deliveries(None, a), b)) == whole
+    assert key(AU.merge_deliveries(AU.merge_deliveries(None, b), a)) == whole
+    twice = AU.merge_deliveries(AU.merge_deliveries(None, raw), raw)
+    assert twice.agg({"n_deliveries": "sum"}).first()[0] == 2 * raw.count()

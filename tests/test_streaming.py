@@ -102,3 +102,32 @@ def test_consumer_stream_equals_batch(spark, source, scratch):
     _land(source, landing, "channel_messages", 3, "kafka_ts")
     J.consume_messages(spark, landing, landing, target, ckpt, max_files_per_trigger=1)
     assert _rows(J.read_consumer_counts(spark, target)) == _rows(SM.consume_messages_batch(spark, landing))
+
+
+def test_posts_table_same_in_batch_and_stream(spark, source, scratch):
+    landing, stream_t, batch_t, ckpt = (os.path.join(scratch, d) for d in ("landing", "s", "b", "ckpt"))
+    os.makedirs(landing)
+    _config(source, landing)
+    _land(source, landing, "statuses", 3, "received_at")
+    J.stream_posts_to_tables(spark, landing, landing, stream_t, ckpt, max_files_per_trigger=1)
+    PD.write_posts(spark, landing, batch_t)
+    s = J.read_post_tables(spark, stream_t)["posts"]
+    from postlens.sources import store
+    from postlens.sources import schemas
+    from pyspark.sql import types as T
+
+    pv = T.StructType(list(schemas.POSTS.fields) + [T.StructField("version", T.LongType()),
+                                                     T.StructField("sign", T.IntegerType())])
+    b = store.current_rows(store.read_partitioned(spark, os.path.join(batch_t, "posts"), pv), schemas.POSTS.fieldNames())
+    assert _rows(s) == _rows(b) == _rows(PD.ingest_statuses(spark, landing))
+
+
+def test_profile_upsert_any_order(spark, data_root):
+    from postlens.operators import profiles as PR
+    from postlens.sources.tables import read_table
+
+    prof = read_table(spark, os.path.join(data_root, "sf0.01"), "profiles")
+    a, b = prof.randomSplit([0.5, 0.5], seed=3)
+    ab = PR.upsert_profiles(PR.upsert_profiles(None, a), b)
+    ba = PR.upsert_profiles(PR.upsert_profiles(None, b), a)
+    assert _rows(ab) == _rows(ba) == _rows(PR.merge_profiles(prof))
