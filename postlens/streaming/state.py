@@ -1,0 +1,49 @@
+"""Per-id state functions of the streaming jobs (run inside ``applyInPandasWithState``).
+
+This module depends only on pandas and is shipped to the executors by value,
+so the tasks never need the package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def first_delivery(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the earliest delivery of an id the first time it is seen; later deliveries emit nothing."""
+    chunks = list(pdfs)
+    if state.exists:
+        return
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    state.update((True,))
+    yield pdf if len(pdf) == 1 else pdf.loc[[pdf["received_at"].idxmin()]]
+
+
+def latest_delivery(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Track the latest delivery (greatest version) of an id.
+
+    When a newer delivery arrives, emit it with sign +1 and the one it replaces
+    with sign -1; older or equal deliveries emit nothing.
+    """
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    i = 0 if len(pdf) == 1 else int(pdf["version"].to_numpy().argmax())
+    version = int(pdf["version"].iat[i])
+    payload = pdf["payload"].iat[i]
+    if not state.exists:
+        state.update((version, payload))
+        yield pd.DataFrame({"id": [key[0]], "sign": [1], "version": [version], "payload": [payload]})
+        return
+    old_version, old_payload = state.get
+    if old_version >= version:
+        return
+    state.update((version, payload))
+    yield pd.DataFrame({"id": [key[0], key[0]], "sign": [-1, 1], "version": [old_version, version],
+                        "payload": [old_payload, payload]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
