@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_col, words_col
 from postlens.functions.timecols import utc_day
-from postlens.operators.posts import _broadcast_if_small, keyword_matches, resolved_text
+from postlens.operators.posts import broadcast_if_small, keyword_matches, resolved_text
 
 MAX_BROADCAST_TOPICS = 100_000
 
@@ -19,7 +19,7 @@ def validate_statuses(statuses: DataFrame, runs: DataFrame) -> DataFrame:
     The known topics come from the (small, size-checked) run table and are
     joined by broadcast, so validation is a single pass over the deliveries.
     """
-    topics = _broadcast_if_small(runs.select(F.col("topic").alias("known_topic")).distinct(), MAX_BROADCAST_TOPICS)
+    topics = broadcast_if_small(runs.select(F.col("topic").alias("known_topic")).distinct(), MAX_BROADCAST_TOPICS)
     j = statuses.join(topics, F.col("topic") == F.col("known_topic"), "left")
     is_rt = F.col("retweeted_status").isNotNull()
     author = F.when(is_rt, F.col("retweeted_status.user.screen_name")).otherwise(F.col("user.screen_name"))
@@ -86,7 +86,7 @@ def keyword_match_audit(distinct: DataFrame, runs: DataFrame) -> DataFrame:
     )
     kws = kws.withColumn("kw_words", words_col(clean_col(F.col("keyword"))))
     st = distinct.select(F.col("topic").alias("s_topic"), words_col(clean_col(resolved_text())).alias("words"))
-    small = _broadcast_if_small(kws, MAX_BROADCAST_TOPICS)
+    small = broadcast_if_small(kws, MAX_BROADCAST_TOPICS)
     matched = st.join(small, (F.col("s_topic") == F.col("topic")) & keyword_matches(F.col("kw_words"), F.col("words")))
     counts = matched.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("n_statuses"))
     return kws.join(counts, ["run_id", "keyword"], "left").select(

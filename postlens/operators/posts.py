@@ -91,7 +91,7 @@ def keyword_matches(keyword_words: Column, text_words: Column) -> Column:
     return (F.size(keyword_words) > 0) & F.forall(keyword_words, lambda w: F.array_contains(text_words, w))
 
 
-def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
     """Broadcast hint only after the row count is checked; otherwise a shuffle join is planned."""
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
@@ -103,7 +103,7 @@ def keep_by_runs(posts: DataFrame, runs: DataFrame) -> DataFrame:
     A left-semi join on topic with the run test as join condition: every post is
     kept at most once and, with the small run table broadcast, there is no shuffle.
     """
-    pr = _broadcast_if_small(prepared_runs(runs), MAX_BROADCAST_RUNS)
+    pr = broadcast_if_small(prepared_runs(runs), MAX_BROADCAST_RUNS)
     words = F.col("_words")
     lang_ok = (F.size(F.col("run_langs")) == 0) | F.array_contains(F.col("run_langs"), F.col("_lang"))
     kw_ok = F.exists(F.col("run_keywords"), lambda kw: keyword_matches(kw, words))

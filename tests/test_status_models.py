@@ -1,7 +1,6 @@
 """Status jobs without reference SQL, checked against plain-Python versions."""
 
 import math
-import re
 from collections import Counter, defaultdict
 
 import pytest
