@@ -49,3 +49,26 @@ def word_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     d = i.distinct_statuses()
     toks = d.select(tokens_col(clean_col(resolved_text()), i.stopword_list).alias("tokens"))
     return L.word_embeddings(toks)
+
+
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user key (ASCII lower-cased screen name): mentions received, retweets received and PageRank.
+
+    Mentions and retweets are counted over distinct statuses; the PageRank is
+    that of the mention graph. A user appears when any of the three is known.
+    """
+    from postlens.functions.text import ascii_lower
+
+    d = Inputs(spark, folder).distinct_statuses()
+    edges = AC.mention_edges(d)
+    mentioned = edges.groupBy(ascii_lower(F.col("target")).alias("user_key")).agg(
+        F.sum("n_mentions").cast("bigint").alias("mentions_received"))
+    rts = d.where(F.col("retweeted_status.user.screen_name").isNotNull()).groupBy(
+        ascii_lower(F.col("retweeted_status.user.screen_name")).alias("user_key")).agg(
+        F.count(F.lit(1)).alias("retweets_received"))
+    ranks = G.pagerank(G.mention_graph(edges))
+    zero = F.lit(0).cast("bigint")
+    out = mentioned.join(rts, "user_key", "full").join(ranks, "user_key", "full")
+    return out.select("user_key", F.coalesce("mentions_received", zero).alias("mentions_received"),
+                      F.coalesce("retweets_received", zero).alias("retweets_received"),
+                      F.col("score").alias("pagerank"))

@@ -121,3 +121,29 @@ def unreachable_lexicon_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Lexicon entries that can never match processed tokens, with the reason."""
     i = Inputs(spark, folder)
     return S.unreachable_entries(i.lexicon, i.stopword_list)
+
+
+def hashtag_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean shares per topic and hashtag, with each share's change from the previous day.
+
+    A post counts once per carried hashtag (lower-cased, repeats once). The
+    previous day is the calendar day before; without posts that day the
+    change is null. After the daily aggregation a (topic, term) has one row per
+    day, so the lag window stays small even for the busiest tag.
+    """
+    from pyspark.sql import Window
+
+    from postlens.functions.timecols import utc_day
+
+    i = Inputs(spark, folder)
+    s = scored_posts(i, ["id", "topic", "created_at", H.carried_terms().alias("terms")])
+    per_term = s.select("*", F.explode("terms").alias("term")).withColumn("day", utc_day(F.col("created_at")))
+    daily = S.mean_scores(per_term, "topic", "term", "day")
+    w = Window.partitionBy("topic", "term").orderBy("day")
+    prev_day = F.lag("day").over(w)
+    out = daily
+    for e in S.EMOTIONS:
+        prev = F.when(prev_day == F.date_sub(F.col("day"), 1), F.lag(f"{e}_avg").over(w))
+        out = out.withColumn(f"{e}_change", F.col(f"{e}_avg") - prev)
+    return out.select("topic", "term", "day", *[f"{e}_avg" for e in S.EMOTIONS], "n_posts",
+                      *[f"{e}_change" for e in S.EMOTIONS])

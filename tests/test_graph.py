@@ -85,3 +85,13 @@ def test_retweet_components_match_union_find(spark, sf001):
     links = [(r["a"], r["b"]) for r in G.retweet_links(Inputs(spark, sf001).distinct_statuses()).collect()]
     got = {r["user_key"]: (r["component"], r["component_size"]) for r in MO.retweet_components(spark, sf001).collect()}
     assert got == _union_find(links)
+
+
+def test_author_influence_counts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = MO.author_influence(spark, sf001)
+    assert out.count() == out.select("user_key").distinct().count()
+    edges = ST.mention_edges(spark, sf001)
+    assert out.agg(F.sum("mentions_received")).first()[0] == edges.agg(F.sum("n_mentions")).first()[0]
+    assert abs(out.agg(F.sum("pagerank")).first()[0] - 1.0) < 1e-6

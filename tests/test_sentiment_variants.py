@@ -166,3 +166,17 @@ def test_rollups_count_every_post(spark, sf001):
     n = PD.ingest_statuses(spark, sf001).count()
     for fn in (SE.sentiment_by_hour, SE.sentiment_by_language):
         assert fn(spark, sf001).agg(F.sum("n_posts")).first()[0] == n
+
+
+def test_hashtag_sentiment_trend_agrees_with_daily_means(spark, sf001):
+    trend = SE.hashtag_sentiment_trend(spark, sf001)
+    per_pair = trend.groupBy("topic", "term").agg(F.sum("n_posts").alias("n")).collect()
+    overall = {(r["topic"], r["term"]): r["n_posts"] for r in SE.hashtag_sentiment(spark, sf001).collect()}
+    assert {(r["topic"], r["term"]): r["n"] for r in per_pair} == overall
+    rows = sorted(trend.collect(), key=lambda r: (r["topic"], r["term"], r["day"]))
+    for a, b in zip(rows, rows[1:]):
+        if (a["topic"], a["term"]) == (b["topic"], b["term"]):
+            if (b["day"] - a["day"]).days == 1:
+                assert b["like_change"] == pytest.approx(b["like_avg"] - a["like_avg"])
+            else:
+                assert b["like_change"] is None
