@@ -136,25 +136,27 @@ def topic_report(tweets: DataFrame, hashtags: DataFrame, words: DataFrame, menti
                  sentiment: DataFrame, topic: str, start=None, end=None) -> DataFrame:
     """The analytics app's six answers for one topic and optional range, as one row.
 
-    Each answer is a global aggregate (always exactly one row); the answers are
-    put side by side with equi-joins on the topic literal.
+    Each answer is a global aggregate (always exactly one row). The six rows are
+    stacked with a union (each filling only its own columns) and folded into
+    one row by taking every column's non-null value: no join is needed.
     """
-    key = F.lit(topic).alias("topic")
-    count = tweet_count(tweets, topic, start, end)
-    tags = _terms_array(hashtags, topic, 10, start, end, False, "top_hashtags").select(key, "*")
-    wrds = _terms_array(words, topic, 10, start, end, True, "top_words").select(key, "*")
-    user = top_terms(mentions, topic, 1, start, end).agg(F.first("term").alias("top_user")).select(key, "*")
-    senti = sentiment_summary(sentiment, topic, start, end)
+    count = tweet_count(tweets, topic, start, end).drop("topic")
+    tags = _terms_array(hashtags, topic, 10, start, end, False, "top_hashtags")
+    wrds = _terms_array(words, topic, 10, start, end, True, "top_words")
+    user = top_terms(mentions, topic, 1, start, end).agg(F.first("term").alias("top_user"))
+    senti = sentiment_summary(sentiment, topic, start, end).drop("topic")
     best = top_tweet(tweets, topic, start, end).agg(
         F.first(F.struct("id", "text", "user_name", "engagement")).alias("t")
     ).select(
-        key,
         F.col("t.id").alias("top_tweet_id"),
         F.col("t.text").alias("top_tweet_text"),
         F.col("t.user_name").alias("top_tweet_user"),
         F.col("t.engagement").alias("top_tweet_engagement"),
     )
-    out = count
-    for part in (tags, wrds, user, senti, best):
-        out = out.join(part, "topic")
-    return out
+    parts = [count, tags, wrds, user, senti, best]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    cols = [c for part in parts for c in part.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols]).select(
+        F.lit(topic).alias("topic"), *cols)
