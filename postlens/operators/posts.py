@@ -8,7 +8,7 @@ and one of its keywords.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_col, tokens_col, words_col
@@ -17,22 +17,25 @@ from postlens.functions.text import clean_col, tokens_col, words_col
 MAX_BROADCAST_RUNS = 100_000
 
 
-def latest_delivery(statuses: DataFrame, order_col: str = "received_at") -> DataFrame:
-    """One row per ``id``: the delivery with the greatest ``order_col``.
+def _one_per_id(statuses: DataFrame, order: Column) -> DataFrame:
+    """Keep one row per ``id``: the first by ``order``.
 
-    One hash-partitioned aggregation on ``id``; ids are near-unique, so the
-    shuffle is balanced whatever the skew of authors or topics.
+    One shuffle on ``id`` (near-unique, so balanced whatever the skew of
+    authors or topics) followed by a sort inside each partition; the rank
+    filter keeps the first row of each id.
     """
-    cols = [c for c in statuses.columns if c != "id"]
-    packed = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_d")
-    return statuses.groupBy("id").agg(packed).select("id", *[F.col(f"_d.{c}").alias(c) for c in cols])
+    w = Window.partitionBy("id").orderBy(order)
+    return statuses.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_delivery(statuses: DataFrame, order_col: str = "received_at") -> DataFrame:
+    """One row per ``id``: the delivery with the greatest ``order_col`` (ties: any)."""
+    return _one_per_id(statuses, F.col(order_col).desc())
 
 
 def first_delivery(statuses: DataFrame, order_col: str = "received_at") -> DataFrame:
-    """One row per ``id``: the delivery with the smallest ``order_col``."""
-    cols = [c for c in statuses.columns if c != "id"]
-    packed = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_d")
-    return statuses.groupBy("id").agg(packed).select("id", *[F.col(f"_d.{c}").alias(c) for c in cols])
+    """One row per ``id``: the delivery with the smallest ``order_col`` (ties: any)."""
+    return _one_per_id(statuses, F.col(order_col).asc())
 
 
 def resolved_text() -> Column:
