@@ -106,3 +106,21 @@ b AS (
 SELECT channel, sum(copies)::BIGINT AS n_rows, count(*) AS n_messages, count(*) FILTER (WHERE bad) AS n_malformed,
        count(*) FILTER (WHERE key IS NULL) AS n_null_key
 FROM b GROUP BY 1"""
+
+PARSE_CHANNEL_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT * FROM channel_messages WHERE channel = 'tweet'
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY kafka_ts) = 1),
+f AS (SELECT kafka_partition, kafka_offset, string_split(value, '£&€') AS parts FROM m WHERE value IS NOT NULL),
+g AS (SELECT *, len(parts) AS n FROM f WHERE len(parts) >= 6),
+h AS (
+  SELECT kafka_partition, kafka_offset, parts[n - 4] AS stamp, parts[n - 3] AS user_name, parts[n - 2] AS topic,
+         parts[n - 1] AS likes, parts[n] AS rts, array_to_string(parts[1:n - 5], '£&€') AS text
+  FROM g)
+SELECT kafka_partition, kafka_offset, timezone('UTC', try_strptime(stamp, '%Y-%m-%d %H:%M:%S.%g')) AS created_at,
+       topic, text, user_name, TRY_CAST(likes AS BIGINT) AS like_count, TRY_CAST(rts AS BIGINT) AS retweet_count
+FROM h
+WHERE regexp_full_match(stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+  AND try_strptime(stamp, '%Y-%m-%d %H:%M:%S.%g') IS NOT NULL
+  AND regexp_full_match(likes, '[+-]?[0-9]+') AND TRY_CAST(likes AS BIGINT) IS NOT NULL
+  AND regexp_full_match(rts, '[+-]?[0-9]+') AND TRY_CAST(rts AS BIGINT) IS NOT NULL"""

@@ -303,3 +303,9 @@ FROM a GROUP BY 1, 2, 3, 4"""
 APPROX_ENGAGEMENT_COUNTS_SQL = f"""
 WITH {_DISTINCT}
 SELECT topic, count(*) AS n_statuses FROM distinct_statuses GROUP BY 1"""
+
+APPROX_TOP_HASHTAGS_SQL = """
+WITH o AS (SELECT topic, lower(unnest(hashtags)) AS term FROM statuses),
+c AS (SELECT topic, term, count(*) AS frequency FROM o WHERE term IS NOT NULL GROUP BY 1, 2)
+SELECT topic, term, frequency FROM c
+QUALIFY row_number() OVER (PARTITION BY topic ORDER BY frequency DESC, term) <= 10"""
