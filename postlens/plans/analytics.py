@@ -235,3 +235,17 @@ SELECT top.term, top.frequency, prof.name, prof.description, prof.image_url
 FROM top LEFT JOIN prof
   ON prof.rn = 1 AND translate(prof.screen_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
                    = translate(top.term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+TOP_MENTIONED_PROFILES_SQL = """
+WITH top AS (
+  SELECT term, sum(frequency)::BIGINT AS frequency FROM stored_mentions WHERE topic = 'matchday'
+  GROUP BY term ORDER BY frequency DESC, term LIMIT 10),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY frequency DESC, term) AS INTEGER) AS rank, term, frequency FROM top),
+prof AS (
+  SELECT *, row_number() OVER (PARTITION BY translate(screen_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                               ORDER BY fetched_at DESC) AS rn
+  FROM profiles)
+SELECT ranked.rank, ranked.term, ranked.frequency, prof.name, prof.description, prof.image_url, prof.followers_count
+FROM ranked LEFT JOIN prof
+  ON prof.rn = 1 AND translate(prof.screen_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                   = translate(ranked.term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""

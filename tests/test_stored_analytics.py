@@ -27,6 +27,7 @@ CASES = [
     ("sentiment_summary_range", A.SENTIMENT_SUMMARY_RANGE_SQL),
     ("merge_profiles", A.MERGE_PROFILES_SQL),
     ("enrich_top_user", A.ENRICH_TOP_USER_SQL),
+    ("top_mentioned_profiles", A.TOP_MENTIONED_PROFILES_SQL),
 ]
 
 
