@@ -97,3 +97,39 @@ def ascii_lower(col: Column) -> Column:
 def strip_blanks(col: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
     return F.regexp_replace(col, "^[ \\t]+|[ \\t]+$", "")
+
+
+def strip_retweet_prefix(text: Column, is_retweet: Column) -> Column:
+    """Drop the three characters ``RT `` when a retweet's text starts with ``RT @``.
+
+    Not part of :func:`clean_col`: posts already carry the original's text for
+    retweets, so the prefix never reaches cleaning.
+    """
+    return F.when(is_retweet & text.startswith("RT @"), F.substring(text, 4, 1 << 30)).otherwise(text)
+
+
+def strip_breaks_and_urls(text: Column) -> Column:
+    """Delete CR and LF, then every lower-case ``http://`` / ``https://`` link up to the next space."""
+    return F.regexp_replace(F.regexp_replace(text, "[\\r\\n]", ""), "https?://[^ ]*", "")
+
+
+@functools.lru_cache(maxsize=1)
+def accent_table() -> tuple[str, str]:
+    """``(source, target)`` for folding accents alone: each code point whose NFD form, without
+    the marks U+0300..U+036F, is one different character maps to that character (case kept)."""
+    src, dst = [], []
+    for cp in range(0x80, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        base = _MARKS.sub("", unicodedata.normalize("NFD", ch))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+def fold_accents(text: Column) -> Column:
+    """NFD accent folding on its own: precomposed letters lose their marks, combining marks are deleted."""
+    src, dst = accent_table()
+    return F.regexp_replace(F.translate(text, src, dst), "[\\x{0300}-\\x{036F}]", "")

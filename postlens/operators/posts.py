@@ -72,6 +72,22 @@ def resolve_retweets(statuses: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     )
 
 
+def stamp_topic_time(df: DataFrame, topic: str, time_col: str | None = None) -> DataFrame:
+    """Add the collection topic and a millisecond ingest time (``time_col`` or the current time).
+
+    ``created_at_text`` carries the same instant as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, the
+    form the channel messages use.
+    """
+    if not topic:
+        raise ValueError("topic must not be empty")
+    ts = F.col(time_col) if time_col else F.current_timestamp()
+    stamped = df.withColumn("topic", F.lit(topic)).withColumn("ingested_at", F.date_trunc("millisecond", ts))
+    return stamped.withColumn(
+        "created_at_text",
+        F.date_format(F.to_utc_timestamp(F.col("ingested_at"), F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSS"),
+    )
+
+
 def normalized_lang(col: Column) -> Column:
     """Language code lower-cased and trimmed (null stays null)."""
     return F.lower(F.trim(col))

@@ -65,3 +65,42 @@ def test_clean_text_laws(spark, sf001):
     for row in df.collect():
         assert "" not in row["tokens"]
         assert not (set(row["tokens"]) & stop)
+
+
+def test_fold_accents_alone_keeps_case_and_scripts(spark):
+    import unicodedata
+
+    from postlens.functions.text import fold_accents, strip_breaks_and_urls, strip_retweet_prefix
+
+    text = "Perché ÉLAN Ωμέγα Ёж café"
+    got = spark.createDataFrame([(text,)], "t string").select(fold_accents(F.col("t"))).first()[0]
+    model = "".join(c for c in unicodedata.normalize("NFD", text) if not 0x300 <= ord(c) <= 0x36F)
+    assert got == model == "Perche ELAN Ωμεγα Еж cafe"
+    df = spark.createDataFrame([("RT @ann: hi\nthere http://x.y/z ok", True), ("RT @ann: hi", False)], "t string, rt boolean")
+    rows = df.select(strip_retweet_prefix(F.col("t"), F.col("rt")).alias("a"), strip_breaks_and_urls(F.col("t")).alias("b")).collect()
+    assert rows[0]["a"].startswith("@ann:") and rows[1]["a"] == "RT @ann: hi"
+    assert rows[0]["b"] == "RT @ann: hithere  ok"
+
+
+def test_stamp_topic_time(spark):
+    import datetime as dt
+
+    from postlens.operators.posts import stamp_topic_time
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 10, 0, 0, 123456, tzinfo=dt.timezone.utc),)], "t timestamp")
+    row = stamp_topic_time(df, "demo", "t").first()
+    assert row["topic"] == "demo" and row["created_at_text"] == "2026-03-02 10:00:00.123"
+    with pytest.raises(ValueError):
+        stamp_topic_time(df, "", "t")
+
+
+def test_read_statuses_json_round_trip(spark, sf001, scratch):
+    import os
+
+    from postlens.sources.tables import read_statuses, read_table
+
+    src = read_table(spark, sf001, "statuses").orderBy("id", "received_at").limit(200)
+    path = os.path.join(scratch, "landed")
+    src.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    back = read_statuses(spark, path, fmt="json")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, src.collect()))
