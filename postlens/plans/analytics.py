@@ -142,7 +142,7 @@ def merge_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return PR.merge_profiles(Inputs(spark, folder).table("profiles"))
 
 
-# Reference SQL (DuckDB dialect) for the default parameters, over views named
+# Cross-check SQL (DuckDB dialect) for the default parameters, over views named
 # after the tables. Used by the tests to cross-check the DataFrame plans.
 _RANGE = "created_at > TIMESTAMPTZ '2026-03-09 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-03-16 00:00:00+00'"
 

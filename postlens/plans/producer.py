@@ -72,7 +72,7 @@ def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
     return C.quarantine(Inputs(spark, folder).table("channel_messages"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Cross-check SQL (DuckDB dialect) over views named after the tables.
 LOAD_STOPWORDS_SQL = r"""
 SELECT DISTINCT regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g') AS word
 FROM stopword_lines

@@ -168,7 +168,7 @@ def emoji_usage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables, for the
+# Cross-check SQL (DuckDB dialect) over views named after the tables, for the
 # default parameters. The tests compare the DataFrame plans with it.
 _DISTINCT = """distinct_statuses AS (
   SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)"""

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare with a Spark result."""
+"""Comparison helpers: run cross-check SQL in DuckDB and compare with a Spark result."""
 
 from __future__ import annotations
 

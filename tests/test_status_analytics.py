@@ -1,4 +1,4 @@
-"""Status, hashtag and audit jobs compared with reference SQL on the regular and the odd tables."""
+"""Status, hashtag and audit jobs compared with cross-check SQL on the regular and the odd tables."""
 
 import pytest
 
@@ -37,7 +37,7 @@ TIE_FREE = {"late_arrivals", "validate_statuses", "compact_count_deltas", "load_
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_cross_check_sql(spark, sf001, fn, sql):
     assert_frame_matches_sql(fn(spark, sf001), sf001, sql)
 
 

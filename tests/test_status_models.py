@@ -1,4 +1,4 @@
-"""Status jobs without reference SQL, checked against plain-Python versions."""
+"""Status jobs without cross-check SQL, checked against plain-Python versions."""
 
 import math
 from collections import Counter, defaultdict

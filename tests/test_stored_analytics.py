@@ -1,4 +1,4 @@
-"""Stored-table questions compared with reference SQL, on the regular and the odd tables."""
+"""Stored-table questions compared with cross-check SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_cross_check_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     df = getattr(A, name)(spark, folder)
     assert_frame_matches_sql(df, folder, sql)
