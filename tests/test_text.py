@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import clean_col, clean_text_py, tokens_col
 from postlens.plans import producer as PD
 
+# Made-up texts for the test: accents, line breaks, links, entities, emoji and blanks.
 CASES = [
     ("Perché è così BELLO!", "perche e cosi bello"),
     ("café café", "cafe cafe"),
