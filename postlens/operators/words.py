@@ -15,6 +15,8 @@ def bigrams(tokens: Column) -> Column:
 
 def ngrams(tokens: Column, n: int) -> Column:
     """Runs of ``n`` consecutive tokens joined by single spaces (empty when too short)."""
+    if n == 1:
+        return tokens
     size = F.size(tokens)
     idx = F.when(size >= n, F.sequence(F.lit(1), size - n + 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(idx, lambda i: F.array_join(F.slice(tokens, i, n), " "))
