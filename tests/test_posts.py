@@ -79,3 +79,23 @@ def test_parse_channel_messages_rules(spark):
     r = out[0]
     assert (r["text"], r["user_name"], r["topic"], r["like_count"], r["retweet_count"]) == (f"a{sep}b", "ann", "t;x", 5, -2)
     assert r["created_at"].isoformat().startswith("2026-03-02T10:00:00.123")
+
+
+def test_message_file_sink_round_trip(spark, sf001, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from postlens.sources import channels as C
+    from postlens.sources.tables import read_messages
+
+    msgs = PD.route_messages(spark, sf001)
+    landed = msgs.select("channel", F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
+                         F.current_timestamp().alias("kafka_ts"), "key", "value")
+    target = os.path.join(scratch, "messages")
+    C.write_messages(landed, target)
+    back = read_messages(spark, target, channels=["tweet", "hashtags"])
+    assert back.where(F.col("channel") == "tweet").count() == msgs.where(F.col("channel") == "tweet").count()
+    assert back.where(F.col("channel") == "hashtags").count() == msgs.where(F.col("channel") == "hashtags").count()
+    assert back.where(~F.col("channel").isin("tweet", "hashtags")).count() == 0
+    assert C.quarantine(back).count() == 0

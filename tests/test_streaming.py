@@ -131,3 +131,19 @@ def test_profile_upsert_any_order(spark, data_root):
     ab = PR.upsert_profiles(PR.upsert_profiles(None, a), b)
     ba = PR.upsert_profiles(PR.upsert_profiles(None, b), a)
     assert _rows(ab) == _rows(ba) == _rows(PR.merge_profiles(prof))
+
+
+def test_watermarked_counts_never_exceed_the_complete_counts(spark, source, scratch):
+    landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "counts", "ckpt"))
+    os.makedirs(landing)
+    _config(source, landing)
+    _land(source, landing, "statuses", 4, "received_at")
+    J.watermarked_hashtag_counts(spark, landing, landing, target, ckpt, lateness="1 day", max_files_per_trigger=1)
+    emitted = {(r["topic"], r["term"], r["created_at"]): r["frequency"] for r in
+               spark.read.schema("topic string, term string, created_at timestamp, frequency bigint").parquet(target).collect()}
+    complete = {(r["topic"], r["term"], r["created_at"]): r["frequency"] for r in
+                SM.hashtag_interval_counts(spark, landing).collect()}
+    assert emitted, "intervals older than the watermark are emitted"
+    assert len(emitted) == len(set(emitted)), "each interval is emitted once"
+    for key, n in emitted.items():
+        assert key in complete and n <= complete[key]
