@@ -38,11 +38,12 @@ def bigram_counts(tokenized: DataFrame, k: int = 20) -> DataFrame:
 def distinctive_words(tokenized: DataFrame, k: int = 10) -> DataFrame:
     """``(topic, rank, term, tf, score)`` with score = tf x ln(N / df) over topics.
 
-    ``N`` (topics having a word) is one scalar computed first; the document
-    frequency per word is an aggregation joined back on the word.
+    The term frequencies are checkpointed once, so ``N`` (topics having a word,
+    one scalar) and the scores both read them instead of tokenising twice; the
+    document frequency per word is an aggregation joined back on the word.
     """
     occ = tokenized.select("topic", F.explode("tokens").alias("term"))
-    tf = occ.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("tf"))
+    tf = occ.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("tf")).checkpoint(eager=True)
     n_topics = tf.select("topic").distinct().count()
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df, "term").withColumn("score", F.col("tf") * F.log(F.lit(float(max(n_topics, 1))) / F.col("df")))
