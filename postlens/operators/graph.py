@@ -76,6 +76,9 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
         ranks, dangling = new.drop("old"), agg["dangling"]
         if agg["delta"] is not None and agg["delta"] < tol * base:
             break
+    # The ranks are a checkpoint now; the cached inputs are no longer needed.
+    for cached in (graph, trans, nodes):
+        cached.unpersist()
     return ranks.select(F.col("node").alias("user_key"), F.col("rank").alias("score"))
 
 
@@ -114,6 +117,7 @@ def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
         labels = jump
         if changed == 0:
             break
+    both.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("user_key"), F.col("label").alias("component"),
                                               "component_size")
