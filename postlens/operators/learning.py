@@ -22,6 +22,18 @@ from postlens.operators.posts import resolved_text
 LANGUAGES = ("en", "it", "es", "fr", "de", "pt")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    MLlib fitting makes several passes over its input; the cache only lets the
+    eager checkpoint compute the rows once and is released right after.
+    """
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def with_language_features(df, text: str = "text", out: str = "feats"):
     """Add word features (clean words, stop words kept) and character trigrams of the lower-cased raw text.
 
@@ -56,7 +68,7 @@ def language_identification(distinct: DataFrame, stopwords: list[str], holdout_m
     base = with_language_features(base).select(
         "id", "lang", "original", "feats", F.size(tokens_col(clean_col(F.col("text")), stopwords)).alias("n_tokens"))
     # MLlib makes several passes; materialise the features once in the checkpoint folder.
-    base = base.persist().checkpoint(eager=True)
+    base = materialise(base)
     labelled = base.where(F.col("original") & F.col("lang").isin(*LANGUAGES) & (F.col("n_tokens") >= 3))
     train = labelled.where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
     tf = HashingTF(inputCol="feats", outputCol="features", numFeatures=1 << 18)
@@ -91,7 +103,7 @@ def emotion_classifier(posts_scored: DataFrame) -> DataFrame:
     probability, so the posts the lexicons miss get a score.
     """
     # Scoring and tokenising run once; the fitting passes read the checkpoint.
-    labelled = dominant_emotion(posts_scored).persist().checkpoint(eager=True)
+    labelled = materialise(dominant_emotion(posts_scored))
     train = labelled.where(F.col("emotion").isNotNull())
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
@@ -136,7 +148,7 @@ def hashtag_clusters(distinct: DataFrame, k: int = 8, dims: int = 128, seed: int
     Hashtags that never share a status with another tag have no profile and
     are left out.
     """
-    prof = hashtag_profiles(distinct, dims).persist().checkpoint(eager=True)
+    prof = materialise(hashtag_profiles(distinct, dims))
     n = prof.count()
     if n == 0:
         return prof.select("term", F.lit(0).alias("cluster"), "n_statuses")
@@ -146,7 +158,7 @@ def hashtag_clusters(distinct: DataFrame, k: int = 8, dims: int = 128, seed: int
 
 def word_embeddings(tokenized: DataFrame, size: int = 32, min_count: int = 5, seed: int = 11) -> DataFrame:
     """``(term, n, vector)``: word2vec vectors of the tokens (words seen at least ``min_count`` times)."""
-    tokenized = tokenized.select("tokens").persist().checkpoint(eager=True)
+    tokenized = materialise(tokenized.select("tokens"))
     docs = tokenized.where(F.size("tokens") >= 2)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="v", maxIter=3,
                    windowSize=5)
