@@ -56,6 +56,8 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
     stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("has_out"), 1)).alias("d")).first()
     n = stats["n"]
     if n == 0:
+        for cached in (graph, trans, nodes):
+            cached.unpersist()
         return nodes.select(F.col("node").alias("user_key"), F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n
     dangling = stats["d"] / n
@@ -102,6 +104,7 @@ def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().repartition("src").persist()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).persist()
+    initial = labels
     for step in range(1, max_iter + 1):
         nbr = both.join(labels, both["src"] == labels["node"]).groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("nl")
@@ -118,6 +121,7 @@ def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
         if changed == 0:
             break
     both.unpersist()
+    initial.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("user_key"), F.col("label").alias("component"),
                                               "component_size")
