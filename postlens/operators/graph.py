@@ -78,6 +78,8 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
         ranks, dangling = new.drop("old"), agg["dangling"]
         if agg["delta"] is not None and agg["delta"] < tol * base:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds; raise max_iter or tol")
     # The ranks are a checkpoint now; the cached inputs are no longer needed.
     for cached in (graph, trans, nodes):
         cached.unpersist()
@@ -93,35 +95,47 @@ def retweet_links(distinct: DataFrame) -> DataFrame:
     return rts.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != "") & (F.col("b") != "")).distinct()
 
 
-def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(user_key, component, component_size)``: each node labelled with the smallest key of its component.
+def _signature(edges: DataFrame) -> tuple:
+    """A row count and an order-free hash, equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
-    Min-label propagation over both edge directions, plus a pointer-jumping
-    step (a node adopts its label's label), which shortens long chains to a
-    logarithmic number of rounds. Stops when no label changes.
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node of the undirected links ``(a, b)``: the smallest node of its component.
+
+    Alternates two rewirings until the edges no longer change. *Large star*
+    ties every larger neighbour of a node to the smallest node among them;
+    *small star* does the same with the smaller neighbours. Both keep
+    components intact, and long chains shrink to stars in a logarithmic number
+    of rounds. Each step is an aggregation and a join on the node, so adaptive
+    execution can split a node with very many links. Links with a null end are
+    ignored; a node linked only to itself is its own component.
     """
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct().repartition("src").persist()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).persist()
-    initial = labels
-    for step in range(1, max_iter + 1):
-        nbr = both.join(labels, both["src"] == labels["node"]).groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("nl")
-        )
-        prop = labels.join(nbr, "node", "left").select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = prop.alias("x").join(prop.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
-        )
-        jump = _cut(jump)
-        changed = jump.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
+    links = links.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    edges = _cut(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    loops = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("node"), F.col("u").alias("label"))
+    edges = edges.where(F.col("u") != F.col("v"))
+    seen = _signature(edges)
+    while seen[0]:
+        both = edges.union(edges.select(F.col("v"), F.col("u")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where((F.col("v") > F.col("u")) & (F.col("v") != F.col("m")))
+        large = large.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = _cut(small.union(least).distinct())
+        now = _signature(edges)
+        if now == seen:
             break
-    both.unpersist()
-    initial.unpersist()
+        seen = now
+    tied = edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    return tied.union(edges.select(F.col("v").alias("node"), F.col("v").alias("label"))).union(loops).groupBy("node").agg(
+        F.min("label").alias("label"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(user_key, component, component_size)``: each node labelled with the smallest key of its component."""
+    labels = component_labels(links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("user_key"), F.col("label").alias("component"),
                                               "component_size")

@@ -7,21 +7,18 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    # Tests run without a cluster-provided shared folder; use a fresh local one.
+    session = (
         SparkSession.builder.master("local[8]")
         .appName("postlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postlens-ckpt-"))
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run without a cluster-provided shared folder; use a fresh local one.
-        folder = tempfile.mkdtemp(prefix="postlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -79,6 +79,23 @@ def test_components_chain_and_star(spark):
     assert got == _union_find(links)
 
 
+def test_components_of_scrambled_chain_and_large_hub(spark):
+    # Made-up links for the test: the order 1, n, n-1, ..., 2 defeats label propagation in few rounds.
+    order = [1, *range(500, 1, -1)]
+    chain = [(a, b) for a, b in zip(order, order[1:])]
+    got = {r["node"]: r["label"] for r in G.component_labels(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert got == {i: 1 for i in range(1, 501)}
+    hub = spark.range(1, 100_001).selectExpr("id as a", "200000 + id % 1 as b")
+    labels = G.component_labels(hub)
+    assert labels.count() == 100_001 and labels.where("label != 1").count() == 0
+
+
+def test_pagerank_reports_missing_convergence(spark):
+    df = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 3.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError, match="converge"):
+        G.pagerank(df, max_iter=2)
+
+
 def test_retweet_components_match_union_find(spark, sf001):
     from postlens.plans.inputs import Inputs
 
