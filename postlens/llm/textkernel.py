@@ -18,7 +18,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _TABLE = np.random.RandomState(20).randint(0, 2**63, 256, dtype=np.int64).astype(_U) * _U(2) + _U(1)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_FOLDED_TABLE = _TABLE[_FOLD]
+_SECOND_TABLE = np.random.RandomState(21).randint(0, 2**63, 256, dtype=np.int64).astype(_U) * _U(2) + _U(1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
 _powers = [np.ones(1, _U), np.ones(1, _U)]
@@ -74,11 +74,15 @@ class Texts:
         """Runs between ASCII white space."""
         return self.runs(_BLANK)
 
-    def hasher(self, fold: bool = False):
-        """A function giving a 64-bit hash for the bytes between ``starts`` and ``stops``; ``fold`` ignores A-Z case."""
+    def hasher(self, fold: bool = False, second: bool = False):
+        """A function giving a 64-bit hash for the bytes between ``starts`` and ``stops``.
+
+        ``fold`` ignores the case of A-Z; ``second`` gives an independent hash.
+        """
+        table = _SECOND_TABLE if second else _TABLE
         up, down = _power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, _U)
-        np.cumsum((_FOLDED_TABLE if fold else _TABLE)[self.data] * up[:len(self.data)], out=sums[1:])
+        np.cumsum((table[_FOLD] if fold else table)[self.data] * up[:len(self.data)], out=sums[1:])
 
         def hashed(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
             return mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(_U))
