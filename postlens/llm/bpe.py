@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.shipping import ship_package
 from postlens.llm.textkernel import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -222,6 +223,7 @@ def token_digests(spark, folder: str, rank_path: str | None = None) -> DataFrame
     ``rank_path`` defaults to the multilingual vocabulary in the folder named
     by the environment variable ``TOKENIZER_DIR``.
     """
+    ship_package(spark)
     rank_path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     coded = encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), rank_path)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),

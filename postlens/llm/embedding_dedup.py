@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.shipping import ship_package
 from postlens.operators.graph import component_labels
 
 #: A vector's caps reach from its best filter down to this many deviations of a random filter's product below it.
@@ -140,4 +141,5 @@ def near_duplicate_embeddings(rows: DataFrame, cosine: float = 0.98) -> DataFram
 
 def near_duplicate_vectors(spark, folder: str) -> DataFrame:
     """Near-duplicates among the embeddings in ``folder``."""
+    ship_package(spark)
     return near_duplicate_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))

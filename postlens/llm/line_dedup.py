@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.shipping import ship_package
 from postlens.llm.textkernel import Texts, mix, slices
 
 SHORTEST_LINE = 10
@@ -176,5 +177,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def line_digests(spark, folder: str) -> DataFrame:
     """Lines before and after, and a digest of what is left, for every document in ``folder``."""
+    ship_package(spark)
     left = drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))
     return left.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

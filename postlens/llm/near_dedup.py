@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.shipping import ship_package
 from postlens.llm.textkernel import Texts, gram_hashes, mix, slices
 from postlens.operators.graph import component_labels
 
@@ -164,4 +165,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:
     """Near-duplicates among the documents in ``folder``, on shingles of four words."""
+    ship_package(spark)
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), size=4)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.shipping import ship_package
 from postlens.llm.textkernel import Texts, gram_hashes, mix, slices
 
 SHORTEST_RUN = 5
@@ -161,5 +162,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def passage_digests(spark, folder: str) -> DataFrame:
     """Words before and after, and a digest of what is left, for every document in ``folder``."""
+    ship_package(spark)
     left = drop_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
