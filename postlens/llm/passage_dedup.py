@@ -4,8 +4,12 @@ A window of words can only repeat if every shorter run inside it does. Each
 level therefore looks at one run per window (the one with the smallest hash,
 which equal windows agree on), keeps the windows whose run occurs again, and
 doubles the length of the runs. The first level ships about one run for every
-eight words; later ones only see text that is still a candidate. The last level
-compares the windows themselves.
+eight words; later ones only see text that is still a candidate.
+
+Neighbouring windows mostly choose the same run. Together they form a segment,
+and where whole segments are equal, all but the first one go at once. Single
+windows are only compared where a run occurs in segments that differ, which is
+at the ends of shared passages.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.shipping import ship_package
-from postlens.llm.textkernel import Texts, gram_hashes, mix, slices
+from postlens.llm.textkernel import Texts, gram_hashes, mix, slices, span_hashes
 
 SHORTEST_RUN = 5
 _U = np.uint64
@@ -87,40 +91,80 @@ def _runs(length: int, window: int):
     return level
 
 
-def _candidates(length: int, window: int):
-    """Two hashes, document and start of every window that is still a candidate at the last level."""
+def _segments(length: int, window: int):
+    """The candidate windows as segments: the run they share, a hash of all their words, first window and their number."""
 
-    def last(batches):
+    def segments(batches):
         for batch in batches:
             for part, texts in slices(batch):
                 windows = Windows(texts, window)
                 if not len(windows.start):
                     continue
-                still = np.ones(len(windows.start), bool)
+                place, hashes = windows.smallest_runs(length)
+                heads = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (windows.owner[1:] != windows.owner[:-1])]))
+                sizes = np.diff(np.append(heads, len(place)))
                 if "runs" in part.schema.names:
-                    still = _listed(windows.smallest_runs(length)[1], windows.owner, part.column("runs"))
-                start, owner = windows.start[still], windows.owner[still]
-                columns = [gram_hashes(windows.words, window, seed)[start].view(np.int64) for seed in (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)]
+                    still = _listed(windows.smallest_runs(length // 2)[1], windows.owner, part.column("runs"))
+                    kept = np.logical_or.reduceat(still, heads)
+                    heads, sizes = heads[kept], sizes[kept]
+                start, owner = windows.start[heads], windows.owner[heads]
+                words = span_hashes(windows.words, start, start + sizes - 1 + window)
+                words = mix(words + (place[heads] - start).astype(_U))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[heads].view(np.int64)), pa.array(words.view(np.int64)), part.column("id").take(pa.array(owner)),
+                     pa.array((start - windows.head[owner]).astype(np.int32)), pa.array(sizes.astype(np.int32))],
+                    ["run", "words", "id", "start", "size"])
+
+    return segments
+
+
+def _unpacked(lists: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first window and number of windows of the listed segments (see :func:`_packed`)."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    start, size = np.divmod(lists.flatten().to_numpy(), window + 1)
+    return np.repeat(np.arange(len(lists)), sizes), start, size
+
+
+def _packed(start: str, size, window: int) -> F.Column:
+    """First window and number of windows of a segment as one integer."""
+    return F.col(start).cast("long") * (window + 1) + size
+
+
+def _windows(window: int):
+    """Two hashes, document and start of every window of the listed segments."""
+
+    def listed(batches):
+        for batch in batches:
+            for part, texts in slices(batch):
+                windows = Windows(texts, window)
+                row, start, size = _unpacked(part.column("segments"), window)
+                row, inner = np.repeat(row, size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                start = np.repeat(start, size) + inner
+                real = start + window <= windows.n_words[row]  # a row that repeats an id may be shorter
+                row, start = row[real], start[real]
+                hashes = [gram_hashes(windows.words, window, seed).view(np.int64)[windows.head[row] + start]
+                          for seed in (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), part.column("id").take(pa.array(owner)), pa.array((start - windows.head[owner]).astype(np.int32))],
-                    ["h1", "h2", "id", "start"])
+                    [*map(pa.array, hashes), part.column("id").take(pa.array(row)), pa.array(start.astype(np.int32))], ["h1", "h2", "id", "start"])
 
-    return last
+    return listed
 
 
 def _without(window: int):
-    """Each text without the words that a listed window covers."""
+    """Each text without the words that a listed segment covers."""
 
     def remove(batches):
         for batch in batches:
             for part, _ in slices(batch):
                 kept, total, removed = [], [], []
-                for text, starts in zip(part.column("text").to_pylist(), part.column("starts")):
+                row, start, size = _unpacked(part.column("segments"), window)
+                ends = np.searchsorted(row, np.arange(part.num_rows + 1))
+                for text, a, b in zip(part.column("text").to_pylist(), ends, ends[1:]):
                     words = (text or "").encode().split()
                     total.append(len(words))
-                    if starts.is_valid:
-                        starts = starts.values.to_numpy()
-                        change = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
+                    if a < b:
+                        begin, end = np.minimum(start[a:b], len(words)), np.minimum(start[a:b] + size[a:b] - 1 + window, len(words))
+                        change = np.bincount(begin, minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1)
                         words = [words[i] for i in np.flatnonzero(np.cumsum(change)[:len(words)] == 0)]
                     kept.append(b" ".join(words))
                     removed.append(total[-1] - len(words))
@@ -146,17 +190,29 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     # The same selection is joined at every level, so its exchange is made once.
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "doc_id", "text")
     todo, lengths = texts, run_lengths(window)
-    for length in lengths[:-1]:
-        runs = todo.mapInArrow(_runs(length, window), "id long, run long")
+    for length in lengths[:-2]:
+        runs = todo.mapInArrow(_runs(length, window), "id long not null, run long not null")
         again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
         found = runs.join(again, "run").groupBy("id").agg(F.collect_set("run").alias("runs"))
         todo = texts.join(found, "id")
-    windows = todo.mapInArrow(_candidates(lengths[-2] if len(lengths) > 1 else 0, window), "h1 long, h2 long, id long, start int")
-    first = windows.groupBy("h1", "h2").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = windows.join(first, ["h1", "h2"]).where(F.struct("id", "start") > F.col("first"))
-    later = later.groupBy("id").agg(F.collect_set("start").alias("starts"))
-    return texts.join(later, "id", "left").select("doc_id", "text", "starts").mapInArrow(
+    segments = todo.mapInArrow(_segments(lengths[-2:][0], window), 
+        "run long not null, words long not null, id long not null, start int not null, size int not null")
+    place = F.struct("id", "start")
+    # Every use below reads all columns of ``first``; otherwise each would aggregate the segments anew.
+    first = segments.groupBy("run", "words").agg(F.min(F.struct("id", "start", "size")).alias("first"), F.count(F.lit(1)).alias("n"))
+    whole = F.col("n") > F.when(F.col("first.size") > 0, 0)
+    copies = segments.join(first.where("n > 1").select("run", "words", "first"), ["run", "words"]).where(
+        place > F.struct("first.id", "first.start")).select("id", _packed("start", F.col("size"), window).alias("segment"))
+
+    differing = first.where(whole).groupBy("run").agg(F.min("words").alias("low"), F.max("words").alias("high")).where("low < high").select("run")
+    ends = first.where(whole).join(differing, "run").select("first.*").groupBy("id").agg(F.collect_set(_packed("start", F.col("size"), window)).alias("segments"))
+    windows = texts.join(ends, "id").mapInArrow(_windows(window), 
+        "h1 long not null, h2 long not null, id long not null, start int not null")
+    earliest = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = windows.join(earliest, ["h1", "h2"]).where(place > F.col("first")).select("id", _packed("start", F.lit(1), window).alias("segment"))
+
+    gone = copies.union(later).groupBy("id").agg(F.collect_set("segment").alias("segments"))
+    return texts.join(gone, "id", "left").select("doc_id", "text", "segments").mapInArrow(
         _without(window), "doc_id long, text string, n_words long, n_removed long")
 
 

@@ -109,3 +109,10 @@ def gram_hashes(words: np.ndarray, size: int, seed: int = 0x2545F4914F6CDD1D) ->
     for k in range(size):
         total = total * _U(seed) + words[k:k + n]
     return mix(total)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the word hashes from each of ``starts`` up to the matching one of ``stops``."""
+    up, down = _power_tables(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(words * up[:len(words)], dtype=_U)])
+    return mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(_U))
