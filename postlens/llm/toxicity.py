@@ -62,77 +62,94 @@ def _softplus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, x)
 
 
-def fit(words: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray, steps: int = 300) -> SentenceModel:
-    """Fit sentence weights so that noisy-or over each document's sentences meets its label.
-
-    Weights are never negative: harmless words cannot make up for an insult in
-    the same sentence. So only features count that toxic documents hold more
-    often than others do, and that at least ``FEWEST_DOCUMENTS`` documents hold.
+def fit(features: np.ndarray, sentence: np.ndarray, owner: np.ndarray, plain: np.ndarray, toxic: np.ndarray,
+        steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights per feature and a bias, so that noisy-or over each document's sentences meets its label.
+
+    ``features`` and ``sentence`` pair every feature with the sentence that
+    holds it, ``owner`` gives each such sentence's document, and ``plain``
+    counts each document's sentences without features, which all score the
+    bias. Weights are never negative: harmless words cannot make up for an
+    insult in the same sentence.
     """
-    if not toxic.any() or toxic.all():
-        return SentenceModel(np.zeros(BUCKETS), 6.0 if toxic.any() else -12.0)
-    held = np.unique(np.concatenate([owner[sentence] * BUCKETS + words[:, k] for k in range(words.shape[1])]))
-    documents = np.bincount(held % BUCKETS, minlength=BUCKETS)
-    hits = np.bincount(held % BUCKETS, toxic[held // BUCKETS], minlength=BUCKETS)
-    used = np.flatnonzero((documents >= FEWEST_DOCUMENTS) & (hits > LEAST_EXCESS * toxic.mean() * documents))
-    number = np.full(BUCKETS, -1)
-    number[used] = np.arange(len(used))
-    columns = number[words]
-    row, k = np.nonzero(columns >= 0)
-    # Sentences without any such feature all score the bias, so they are only counted.
-    marked, at = np.unique(sentence[row], return_inverse=True)
-    column, plain = columns[row, k], np.bincount(np.delete(owner, marked), minlength=len(toxic))
-    owner = owner[marked]
-
-    weights, bias = np.zeros(len(used)), -6.0
-    mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
+    weights, bias = np.zeros(features.max() + 1 if len(features) else 0), -6.0
+    mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
-        score = np.bincount(at, weights[column], minlength=len(owner)) + bias
+        score = np.bincount(sentence, weights[features], minlength=len(owner)) + bias
         clean = np.bincount(owner, _softplus(score), minlength=len(toxic)) + plain * _softplus(bias)
         per_document = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0)
         slope = per_document[owner] / (1 + np.exp(-np.clip(score, -500, 500)))
         by_plain = (per_document * plain).sum() / (1 + np.exp(-bias))
-        gradient = np.append(np.bincount(column, slope[at], minlength=len(used)) + PENALTY, slope.sum() + by_plain)
+        gradient = np.append(np.bincount(features, slope[sentence], minlength=len(weights)) + PENALTY, slope.sum() + by_plain)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         change = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         weights, bias = np.maximum(weights - change[:-1], 0.0), bias - change[-1]
-    full = np.zeros(BUCKETS)
-    full[used] = weights
-    return SentenceModel(full, float(bias))
+    return weights, float(bias)
+
+
+def _features(batches):
+    """For each document its distinct feature buckets, and the buckets of every word with its sentence."""
+    for batch in batches:
+        for part, texts in slices(batch):
+            words, sentence, owner, _, _ = sentence_words(texts)
+            cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+            rows = np.searchsorted(sentence, cuts)
+            spans = list(zip(rows, rows[1:], cuts, cuts[1:]))
+            yield pa.RecordBatch.from_arrays([
+                part.column("toxic"), pa.array([np.unique(words[a:b]) for a, b, _, _ in spans], pa.list_(pa.int32())),
+                pa.array([words[a:b].tobytes() for a, b, _, _ in spans], pa.binary()),
+                pa.array([(sentence[a:b] - s).astype(np.int32).tobytes() for a, b, s, _ in spans], pa.binary()),
+                pa.array([int(e - s) for _, _, s, e in spans], pa.int32()),
+            ], ["toxic", "buckets", "words", "sentence", "sentences"])
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SentenceModel:
     """Fit on at most ``sample`` documents of ``labels (doc_id, toxic)``, chosen by a hash of their id.
 
-    Rows without an id or label are ignored; a document with several labels
-    counts as toxic if one of them says so.
+    Only features count that toxic documents hold more often than others do,
+    and that at least ``FEWEST_DOCUMENTS`` documents hold; nothing else of the
+    sample reaches the driver program. Rows without an id or label are
+    ignored; a document with several labels counts as toxic if one of them
+    says so. Without toxic documents every text is clean.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-
-    def features(batches):
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select((F.col("toxic") > 0).cast("int").alias("toxic"), "text")
+    rows = picked.mapInArrow(
+        _features, "toxic int, buckets array<int>, words binary, sentence binary, sentences int").checkpoint()
+    share = rows.agg(F.avg("toxic")).first()[0]
+    if not share:
+        return SentenceModel(np.zeros(BUCKETS), -12.0)
+    held = rows.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"))
+    used = held.where((F.col("n") >= FEWEST_DOCUMENTS) & (F.col("hits") > LEAST_EXCESS * share * F.col("n"))).select("bucket").toArrow()
+    used = np.sort(used["bucket"].to_numpy())
+
+    def marked(batches):
+        number = np.full(BUCKETS, -1, np.int32)
+        number[used] = np.arange(len(used))
         for batch in batches:
-            for part, texts in slices(batch):
-                words, sentence, owner, _, _ = sentence_words(texts)
-                cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-                rows = np.searchsorted(sentence, cuts)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("toxic"),
-                    pa.array([words[a:b].tobytes() for a, b in zip(rows, rows[1:])], pa.binary()),
-                    pa.array([(sentence[a:b] - s).astype(np.int32).tobytes() for a, b, s in zip(rows, rows[1:], cuts)], pa.binary()),
-                ], ["toxic", "words", "sentence"])
-
-    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
-    found = picked.mapInArrow(features, "toxic int, words binary, sentence binary").toArrow()
-    if not found.num_rows:
-        return SentenceModel(np.zeros(BUCKETS), -6.0)
-    words = [np.frombuffer(w, np.int32).reshape(-1, 1 + len(BEGINNINGS)) for w in found["words"].to_pylist()]
-    sentences = [np.frombuffer(s, np.int32) for s in found["sentence"].to_pylist()]
-    counts = np.array([s[-1] + 1 if len(s) else 0 for s in sentences])
-    shifted = [s + shift for s, shift in zip(sentences, np.cumsum(counts) - counts)]
-    return fit(np.concatenate(words), np.concatenate(shifted), np.repeat(np.arange(len(counts)), counts),
-               found["toxic"].to_numpy() > 0)
+            found = []
+            for words, sentence in zip(batch.column("words"), batch.column("sentence")):
+                features = number[np.frombuffer(words.as_py(), np.int32).reshape(-1, 1 + len(BEGINNINGS))]
+                row, k = np.nonzero(features >= 0)
+                found.append((features[row, k].tobytes(), np.frombuffer(sentence.as_py(), np.int32)[row].tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), batch.column("sentences"), *(pa.array([f[k] for f in found], pa.binary()) for k in (0, 1))],
+                ["toxic", "sentences", "features", "sentence"])
+
+    marks = rows.select("toxic", "words", "sentence", "sentences").mapInArrow(
+        marked, "toxic int, sentences int, features binary, sentence binary").toArrow()
+    toxic, sentences = marks["toxic"].to_numpy() > 0, marks["sentences"].to_numpy().astype(np.int64)
+    features, local = (np.frombuffer(b"".join(marks[c].to_pylist()), np.int32) for c in ("features", "sentence"))
+    documents = np.repeat(np.arange(len(toxic)), [len(f) // 4 for f in marks["features"].to_pylist()])
+    first = np.cumsum(sentences) - sentences
+    held_by, sentence = np.unique(first[documents] + local, return_inverse=True)
+    owner = np.searchsorted(first, held_by, "right") - 1
+    weights, bias = fit(features, sentence, owner, sentences - np.bincount(owner, minlength=len(toxic)), toxic)
+    full = np.zeros(BUCKETS)
+    full[used[:len(weights)]] = weights
+    return SentenceModel(full, bias)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
