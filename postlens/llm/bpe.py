@@ -24,10 +24,10 @@ from postlens.llm.shipping import ship_package
 from postlens.llm.textkernel import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_PER_QUERY = 30_000
-CACHED_PIECES = 300_000
 #: The recursion keeps a word's rows of every step, so their number grows with the square of its length.
+SQUARES_PER_QUERY = 4_000_000
 LONGEST_ROW_WORD = 200
+CACHED_PIECES = 150_000
 
 ENCODE_SQL = """
 WITH RECURSIVE part(word, pos, tok, following, step) AS (
@@ -72,7 +72,7 @@ class Codec:
                 if left is not None and right is not None:
                     pairs.append(left * 16777216 + right)
                     merged.append(rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", pair=np.array(pairs, np.int64), merged=np.array(merged, np.int32))
         self._table("vocabulary", tok=np.array(list(self.ranks.values()), np.int32), bytes=[t.hex() for t in self.ranks])
         self.known: dict[str, tuple[bytes, bytes]] = {}
@@ -122,8 +122,8 @@ class Codec:
         for i, w in enumerate(raw):
             if len(w) > LONGEST_ROW_WORD:
                 out[i] = self._long_word(w)
-        for first in range(0, len(short), WORDS_PER_QUERY):
-            part = short[first:first + WORDS_PER_QUERY]
+        squares = np.cumsum([len(raw[i]) ** 2 for i in short])
+        for part in np.split(np.array(short, int), np.flatnonzero(np.diff(squares // SQUARES_PER_QUERY)) + 1) if short else []:
             sizes = np.array([len(raw[i]) for i in part])
             pos = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             found = self._query(

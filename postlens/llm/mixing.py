@@ -5,7 +5,7 @@ gives it a share in each. Its rate says how often it should occur in the mix.
 Rates are fitted by projected gradient steps on the squared distance between
 the expected token total of every domain and its target. A step only needs one
 sum per domain, and a document's rate follows from its shares and the list of
-past steps, so nothing is joined or kept per document between steps.
+past steps, so other tables with the same columns can be mixed without a join.
 """
 
 from __future__ import annotations
@@ -47,17 +47,20 @@ class Mixer:
             return rows.withColumn("shares", F.array(*[F.lit(1.0 / max(len(self.domains), 1)) for _ in self.domains]).cast("array<double>"))
         return self.classifier.transform(_frequencies(rows)).withColumn("shares", vector_to_array("probability")).select(*rows.columns, "shares")
 
+    def start(self) -> F.Column:
+        """The rate before any step."""
+        return F.lit(min(max(1.0, self.lowest), self.highest))
+
+    def moved(self, rate, step) -> F.Column:
+        """The rate of a row with a column ``shares`` after one step."""
+        shift = F.aggregate(F.zip_with("shares", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
+        return F.least(F.greatest(rate - shift, F.lit(self.lowest)), F.lit(self.highest))
+
     def rate(self) -> F.Column:
         """How often a row with a column ``shares`` should occur."""
         if not self.steps:
-            return F.lit(min(max(1.0, self.lowest), self.highest))
-
-        def moved(rate, step):
-            shift = F.aggregate(F.zip_with("shares", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
-            return F.least(F.greatest(rate - shift, F.lit(self.lowest)), F.lit(self.highest))
-
-        steps = F.array(*[F.array(*map(F.lit, step)) for step in self.steps])
-        return F.aggregate(steps, F.lit(min(max(1.0, self.lowest), self.highest)), moved)
+            return self.start()
+        return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in self.steps]), self.start(), self.moved)
 
 
 def _frequencies(rows: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def fit_classifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple
 
 def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, temper: float = 0.5,
             lowest: float = 1.0, highest: float = 8.0) -> tuple[Mixer, DataFrame]:
-    """A mixer for ``docs`` and the table ``(doc_id, n_tokens, shares)`` it was fitted on.
+    """A mixer for ``docs`` and the table ``(doc_id, n_tokens, shares, rate)`` it was fitted on.
 
     ``weights`` gives each domain's target share of all tokens; by default it
     is the present share to the power ``temper``, which lifts small domains.
@@ -101,7 +104,7 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | No
     result. A domain without tokens is left out of the targets.
     """
     mixer = Mixer(*fit_classifier(labelled), lowest, highest)
-    rows = mixer.shares(docs.select("doc_id", "text", n_tokens(F.col("text")).alias("n_tokens"))).drop("text").checkpoint()
+    rows = mixer.shares(docs.select("doc_id", "text", n_tokens(F.col("text")).alias("n_tokens"))).drop("text").withColumn("rate", mixer.start()).checkpoint()
 
     def totals(rate) -> list[float]:
         sums = [F.sum(F.col("n_tokens") * rate * F.get("shares", F.lit(k))) for k in range(len(mixer.domains))]
@@ -115,7 +118,7 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | No
     size = max(n / w for n, w in zip(present, wanted) if w > 0)
     now = None
     for _ in range(STEPS):
-        before, now = now, totals(mixer.rate())
+        before, now = now, totals(F.col("rate"))
         # Scaled by the domain's size, a step of one cannot overshoot.
         step = [(s - size * w) / n if n > 0 else 0.0 for s, w, n in zip(now, wanted, present)]
         met = max(abs(s - size * w) for s, w in zip(now, wanted)) <= TOLERANCE * size
@@ -123,6 +126,8 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | No
         if met or stuck:
             break
         mixer.steps.append(step)
+        # The rates are kept, so a step costs the same however many came before it.
+        rows = rows.withColumn("rate", mixer.moved(F.col("rate"), F.array(*map(F.lit, step)))).checkpoint()
     return mixer, rows
 
 
@@ -143,4 +148,4 @@ def document_rates(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     mixer, rows = fit_mix(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")))
     names = F.lit(mixer.domains) if mixer.domains else F.array().cast("array<string>")
-    return rows.select("doc_id", "n_tokens", F.map_from_arrays(names, "shares").alias("shares"), mixer.rate().alias("rate"))
+    return rows.select("doc_id", "n_tokens", F.map_from_arrays(names, "shares").alias("shares"), "rate")

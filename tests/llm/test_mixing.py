@@ -26,7 +26,8 @@ def corpus(n=400):
 def test_totals_meet_targets(documents, weights, lowest):
     docs = documents(corpus())
     mixer, rows = fit_mix(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")), weights, lowest=lowest)
-    found = rows.select("n_tokens", "shares", mixer.rate().alias("rate")).toPandas()
+    found = rows.select("n_tokens", "shares", "rate", mixer.rate().alias("again")).toPandas()
+    assert np.allclose(found["rate"], found["again"])
     shares, tokens = np.stack(found["shares"]), found["n_tokens"].to_numpy()
     present, totals = tokens @ shares, (tokens * found["rate"].to_numpy()) @ shares
     wanted = np.array(list(weights.values())) if weights else (present / present.sum()) ** 0.5
