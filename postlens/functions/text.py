@@ -96,7 +96,7 @@ def ascii_lower(col: Column) -> Column:
 
 def strip_blanks(col: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(col, "^[ \\t]+|[ \\t]+$", "")
+    return F.regexp_replace(col, "^[ \\t]+|[ \\t]+\\z", "")
 
 
 def strip_retweet_prefix(text: Column, is_retweet: Column) -> Column:

@@ -38,13 +38,16 @@ def ingest_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).posts().select(*POST_COLUMNS)
 
 
-def write_posts(spark: SparkSession, folder: str, target: str, batch: str = "batch") -> None:
+def write_posts(spark: SparkSession, folder: str, target: str, batch: str | None = None) -> None:
     """Write the posts of the landed statuses into a table partitioned by topic and day.
 
     The layout and the per-row ``version``/``sign`` columns are those the
     streaming post pipeline writes, so batch and streaming runs read back the
-    same posts with :func:`postlens.streaming.jobs.read_post_tables`.
+    same posts with :func:`postlens.streaming.jobs.read_post_tables`. Each
+    landing folder has a ``batch`` partition of its own, so another folder adds
+    to the table and a repeated run replaces what it wrote before.
     """
+    batch = batch or f"batch-{store.source_name(folder)}"
     i = Inputs(spark, folder)
     posts = P.latest_delivery(i.table("statuses"))
     versioned = posts.withColumn("version", F.unix_micros("received_at")).withColumn("sign", F.lit(1))

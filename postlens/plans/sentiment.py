@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,18 +74,32 @@ def backfill_missing_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return S.score(toks, S.Lexicon(i.lexicon), None, ["id", "created_at", "topic"]).select(*SCORED)
 
 
-def append_scores(spark: SparkSession, folder: str, target: str, batch: str = "scores") -> None:
-    """Write the posts' scores into the stored sentiment table at ``target`` (its own batch partition)."""
+def append_scores(spark: SparkSession, folder: str, target: str, batch: str | None = None) -> None:
+    """Write the posts' scores into the stored sentiment table at ``target``.
+
+    Each landing folder has a ``batch`` partition of its own: another folder
+    adds to the table, and a repeated run replaces what it wrote before.
+    """
     from postlens.sources import store
 
-    store.write_partitioned(score_sentiment(spark, folder), target, batch)
+    store.write_partitioned(score_sentiment(spark, folder), target, batch or f"scores-{store.source_name(folder)}")
 
 
-def append_backfill(spark: SparkSession, folder: str, target: str, batch: str = "backfill") -> None:
-    """Append scores for stored tweets that have none; existing rows and partitions are left untouched."""
-    from postlens.sources import store
+def append_backfill(spark: SparkSession, folder: str, target: str) -> None:
+    """Append scores for stored tweets that have none, neither in ``folder`` nor at ``target``.
 
-    store.write_partitioned(backfill_missing_sentiment(spark, folder), target, batch)
+    Existing rows stay as they are, and a repeated run adds nothing.
+    """
+    from postlens.sources import store
+    from postlens.sources.tables import path_exists
+
+    rows = backfill_missing_sentiment(spark, folder)
+    if path_exists(spark, target):
+        rows = rows.join(spark.read.parquet(target).select("id"), "id", "left_anti").select(*SCORED)
+    # The target is read before anything is written to it.
+    rows = rows.checkpoint()
+    if not rows.isEmpty():
+        store.write_partitioned(rows, target, f"backfill-{uuid.uuid4().hex[:12]}")
 
 
 def sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:

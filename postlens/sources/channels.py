@@ -86,11 +86,11 @@ def tweet_fields(value: Column) -> dict[str, Column]:
         return F.get(parts, n - i)
 
     stamp = last(5)
-    ts_ok = stamp.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}$")
+    ts_ok = stamp.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}\\z")
     created = F.when(ts_ok, F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit(TIME_FORMAT + " Z")))
 
     def counter(c: Column) -> Column:
-        return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))
+        return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast("bigint"))
 
     return {
         "n_fields": n,

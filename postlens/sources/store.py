@@ -14,6 +14,7 @@ resolve them on read.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -50,9 +51,9 @@ def write_partitioned(df: DataFrame, path: str, batch: str, time_col: str = "cre
     out = df.withColumn("topic_dir", F.col("topic")).withColumn("day", utc_day(F.col(time_col))).withColumn(
         "batch", F.lit(batch)
     )
-    # Cluster rows by their directory so each (topic, day) of a batch is one
-    # file written by one task, instead of one small file per task and directory.
-    out = out.repartition("topic_dir", "day")
+    # Cluster rows by their directory, so that a batch doesn't write one small file per task and
+    # directory. Adaptive execution splits the rows of a (topic, day) that is much larger than others.
+    out = out.hint("rebalance", "topic_dir", "day")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -61,6 +62,11 @@ def write_partitioned(df: DataFrame, path: str, batch: str, time_col: str = "cre
     )
 
 
+def source_name(folder: str) -> str:
+    """A short stable name for the folder that a batch was made from."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, topic: str | None = None,
                      start=None, end=None) -> DataFrame:
     """Read a stored table with its declared schema, pruning by topic and day when given."""

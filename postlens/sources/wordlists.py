@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from postlens.functions.text import strip_blanks
 
 #: Largest word list that may be inlined into an expression.
-MAX_INLINE_WORDS = 50_000
+MAX_INLINE_WORDS = 1_000_000
 
 
 def load_stopwords(lines: DataFrame) -> DataFrame:
     """Distinct stop words: one trailing CR removed, blanks and tabs trimmed, empties dropped, case kept."""
-    word = strip_blanks(F.regexp_replace(F.col("line"), "\\r$", ""))
+    word = strip_blanks(F.regexp_replace(F.col("line"), "\\r\\z", ""))
     return lines.select(word.alias("word")).where(F.col("word") != "").distinct()
 
 
@@ -32,7 +32,7 @@ def load_lexicon(lines: DataFrame) -> DataFrame:
     folder = F.regexp_extract(F.col("file"), "([^/]+)/[^/]+$", 1)
     emotion = F.regexp_extract(F.col("file"), "([^/]+)\\.txt$", 1)
     term = F.regexp_replace(F.col("line"), "^\\x{FEFF}", "")
-    term = strip_blanks(F.regexp_replace(term, "\\r$", ""))
+    term = strip_blanks(F.regexp_replace(term, "\\r\\z", ""))
     return (
         lines.select(
             F.when(folder == "emoji", F.lit(None).cast("string")).otherwise(folder).alias("lang"),
