@@ -41,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated so that small languages weigh more; every document stays."""
+    ship_package(spark)
     mixer, _ = mixing.fit_mix(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")))
     return mixing.mix(docs, mixer)
 
@@ -62,6 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``; results of stages go to the shared checkpoint folder."""
+    ship_package(spark)
     work = os.path.join(shared_folder(spark), f"corpus-{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):

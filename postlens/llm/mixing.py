@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.shipping import ship_package
+
 SAMPLE_DOCUMENTS = 5000
 #: Characters whose frequencies tell domains apart.
 CHARACTERS = "aehiotuwzäçèéíñóößü.,"
@@ -122,7 +124,7 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | No
         # Scaled by the domain's size, a step of one cannot overshoot.
         step = [(s - size * w) / n if n > 0 else 0.0 for s, w, n in zip(now, wanted, present)]
         met = max(abs(s - size * w) for s, w in zip(now, wanted)) <= TOLERANCE * size
-        stuck = before is not None and max(abs(s - b) for s, b in zip(now, before)) <= TOLERANCE / 100 * size
+        stuck = before is not None and max(abs(s - b) for s, b in zip(now, before)) <= TOLERANCE / 10 * size
         if met or stuck:
             break
         mixer.steps.append(step)
@@ -145,6 +147,7 @@ def mix(docs: DataFrame, mixer: Mixer) -> DataFrame:
 
 def document_rates(spark, folder: str) -> DataFrame:
     """Language shares and mixing rate of every document in ``folder``, with tempered language weights."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     mixer, rows = fit_mix(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")))
     names = F.lit(mixer.domains) if mixer.domains else F.array().cast("array<string>")

@@ -1,4 +1,4 @@
-"""Sending this package to executors that don't have it installed."""
+"""What a session needs before the corpus operators run on it."""
 
 from __future__ import annotations
 
@@ -21,8 +21,14 @@ def _archive() -> str:
 @functools.cache
 def _ship(context) -> None:
     context.addPyFile(_archive())
+    if context.master.startswith("local[") and not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-checkpoints-"))
 
 
 def ship_package(spark) -> None:
-    """Make ``postlens`` importable in the session's Python workers; does nothing after the first call."""
+    """Make ``postlens`` importable in the session's Python workers; does nothing after the first call.
+
+    A local session without ``spark.checkpoint.dir`` gets a temporary folder for
+    checkpoints; on a cluster the setting must name a shared one.
+    """
     _ship(spark.sparkContext)
