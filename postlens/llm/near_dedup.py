@@ -9,7 +9,10 @@
 3. In each bucket every entry is compared with the smallest one only (a star),
    so the number of pairs stays in proportion to the entries.
 4. Entries of a bucket that a star left in different components are compared
-   across those components, so no link that matters is lost.
+   across those components, so no link that matters is lost. A parity bitmap of
+   each set comes first: two bitmaps never differ in more bits than their sets
+   differ in shingles, so a pair over the limit is ruled out for certain and
+   becomes no row.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from postlens.operators.graph import component_labels
 
 BINS = 128
 BAND = 4
+PARITY_BITS = 1024
 _U = np.uint64
 _ORDERS = np.argsort(np.random.RandomState(11).rand(BINS, BINS), axis=1)
 
@@ -72,8 +76,25 @@ def band_hashes(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def parity_bits(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """Per text, whether an odd number of its shingles fall on each of ``PARITY_BITS`` places, as 64-bit integers."""
+    places = owners * PARITY_BITS + (mix(hashes) & _U(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=n * PARITY_BITS).reshape(n, PARITY_BITS) & 1 == 1, axis=1).view(np.int64)
+
+
+def _may_link(percent: int) -> F.Column:
+    """Whether the parity bitmaps of two entries (``parity`` and ``x_parity``) allow a similarity of ``percent`` hundredths."""
+    differing = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("x_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("x_n"))
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.ravel())
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands)``: the set's size, a 128-bit fingerprint and its band hashes."""
+    """``(doc_id, n_shingles, set_a, set_b, bands, parity)``: the set's size, a 128-bit fingerprint, band hashes and parity bitmap."""
 
     def sketch(batches):
         for batch in batches:
@@ -86,13 +107,13 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                     ends = np.searchsorted(owners, np.arange(n + 1))
                     prints.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
                 bands = band_hashes(hashes, owners, n).view(np.int64)
-                lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32), bands.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(ends)), pa.array(prints[0]), pa.array(prints[1]), lists],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    [part.column("doc_id"), pa.array(np.diff(ends)), pa.array(prints[0]), pa.array(prints[1]),
+                     _lists(bands), _lists(parity_bits(hashes, owners, n))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+        sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, parity array<long>")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -132,7 +153,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = _sketches(docs, size).checkpoint()
     key = ["set_a", "set_b", "n_shingles"]
     usable = rows.where("doc_id is not null and n_shingles > 0")
-    sets = usable.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    sets = usable.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("parity").alias("parity"))
     members = sets.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(hubs.select("bucket", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n")), "bucket").checkpoint()
@@ -147,17 +168,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     own, hubs_own = labels.withColumnRenamed("node", "id"), labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label"))
     placed = members.join(own, "id", "left").join(hubs_own, "hub", "left").select(
         "bucket", "id", "n", "hub", F.coalesce("label", "id").alias("label"), F.coalesce("hub_label", "hub").alias("hub_label"))
-    apart = placed.where("label != hub_label").select("bucket", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("label").alias("x_label"))
-    rest = placed.where("id != hub").join(apart, "bucket").where((F.col("label") != F.col("x_label")) & comparable(F.col("n"), F.col("x_n")))
-    rest = rest.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().checkpoint()
+    parity = sets.select("id", "parity")
+    apart = placed.where("label != hub_label").join(parity, "id").select(
+        "bucket", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("label").alias("x_label"), F.col("parity").alias("x_parity")).checkpoint()
+    others = placed.where("id != hub").join(apart.select("bucket").distinct(), "bucket").join(parity, "id")
+    different = (others["bucket"] == apart["bucket"]) & (F.col("label") != F.col("x_label")) & comparable(F.col("n"), F.col("x_n"))
+    rest = others.join(apart, different & _may_link(percent)).select(
+        F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
         more = confirmed(rest, docs, size, percent).checkpoint()
         if not more.isEmpty():
             labels = component_labels(links.union(more))
 
-    sets = sets.drop("bands").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+    sets = sets.drop("bands", "parity").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
         *key, F.coalesce("label", "id").alias("component"))
-    return rows.drop("bands").join(sets, key, "left").select(
+    return rows.drop("bands", "parity").join(sets, key, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).alias("component")).select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -47,6 +47,22 @@ def test_matches_all_pairs(documents, size):
     assert got == components(rows, size, 80)
 
 
+def test_many_copies_around_the_limit(documents):
+    # Made-up copies of one text, each with its own edits: most pairs share buckets, and only some are similar enough.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for n in range(150):
+        words = list(base)
+        for k in range(rng.choice([1, 2, 3, 4, 5])):
+            words[rng.randrange(len(words))] = f"edit{n}x{k}"
+        rows.append((n, " ".join(words)))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(documents(rows), 4).collect()}
+    wanted = components(rows, 4, 80)
+    assert 1 < len({c for _, c in wanted.values()}) < 150
+    assert got == wanted
+
+
 def test_repeated_rows_and_null_ids(documents):
     text = "a b c d e f g h"
     got = near_duplicates(documents([(7, text), (7, text), (3, text), (None, text), (None, None)])).collect()
