@@ -6,6 +6,8 @@ Rates are fitted by projected gradient steps on the squared distance between
 the expected token total of every domain and its target. A step only needs one
 sum per domain, and a document's rate follows from its shares and the list of
 past steps, so other tables with the same columns can be mixed without a join.
+Documents with equal shares always have equal rates. Shares are hundredths, so
+the steps run on one row per combination of shares instead of all documents.
 """
 
 from __future__ import annotations
@@ -13,41 +15,42 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.shipping import ship_package
 
 SAMPLE_DOCUMENTS = 5000
-#: Characters whose frequencies tell domains apart.
-CHARACTERS = "aehiotuwzäçèéíñóößü.,"
+#: Words kept of each domain, by the number of sampled documents that hold them.
+WORDS_PER_DOMAIN = 40
 STEPS = 60
 TOLERANCE = 1e-3
 
 
 def n_tokens(text) -> F.Column:
     """Words of a text, counted as its blanks and line breaks plus one; none in an empty or null text."""
-    gaps = F.length(text) - F.length(F.translate(text, " \n", ""))
+    gaps = 2 * F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
     return F.when(F.length(text) > 0, gaps + 1).otherwise(0).cast("long")
 
 
 @dataclass
 class Mixer:
-    """A fitted mix: the classifier, its domains in order, and the steps from which rates follow."""
+    """A fitted mix: the classifier, its domains and words in order, and the steps from which rates follow."""
 
     domains: list[str]
+    words: list[str]
     classifier: LogisticRegressionModel | None
     lowest: float
     highest: float
     steps: list[list[float]] = field(default_factory=list)
 
     def shares(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with an array column ``shares``: the probability of each domain. Needs a column ``text``."""
+        """``rows`` with an array column ``shares``: the probability of each domain, in hundredths. Needs a column ``text``."""
         if self.classifier is None:
             return rows.withColumn("shares", F.array(*[F.lit(1.0 / max(len(self.domains), 1)) for _ in self.domains]).cast("array<double>"))
-        return self.classifier.transform(_frequencies(rows)).withColumn("shares", vector_to_array("probability")).select(*rows.columns, "shares")
+        shares = F.transform(vector_to_array("probability"), lambda p: F.round(p, 2))
+        return self.classifier.transform(_with_words(rows, self.words)).select(*rows.columns, shares.alias("shares"))
 
     def start(self) -> F.Column:
         """The rate before any step."""
@@ -65,17 +68,23 @@ class Mixer:
         return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in self.steps]), self.start(), self.moved)
 
 
-def _frequencies(rows: DataFrame) -> DataFrame:
-    """``rows`` with a vector column ``features``: the share of each of ``CHARACTERS`` in the text, in hundredths."""
-    text = F.coalesce("text", F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-    names = [f"_share_{i}" for i in range(len(CHARACTERS))]
-    found = rows.withColumns({n: (size - F.greatest(F.length(F.replace(text, F.lit(c))), F.lit(0))) * 100.0 / size for n, c in zip(names, CHARACTERS)})
-    return VectorAssembler(inputCols=names, outputCol="features").transform(found).drop(*names)
+def _with_words(rows: DataFrame, words: list[str]) -> DataFrame:
+    """``rows`` with a vector column ``features``: 1 for each of ``words`` that the text holds, else 0."""
+    held = F.array_intersect(F.split(F.coalesce("text", F.lit("")), " "), F.lit(words))
+    # As a lambda's argument, the list of held words is made once for a text and not once for every word.
+    flags = F.transform(F.array(held), lambda found: F.transform(F.lit(words), lambda w: F.array_contains(found, w).cast("double")))
+    return rows.withColumn("features", array_to_vector(F.get(flags, F.lit(0))))
 
 
-def fit_classifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[list[str], LogisticRegressionModel | None]:
-    """Domains and a classifier for them, from at most ``sample`` rows of ``labelled (doc_id, text, domain)``.
+def _common_words(sample: DataFrame) -> list[str]:
+    """The words that most sampled documents of each domain hold, ``WORDS_PER_DOMAIN`` at most for each."""
+    held = sample.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).groupBy("label", "word").count()
+    order = Window.partitionBy("label").orderBy(F.desc("count"), "word")
+    return sorted({r["word"] for r in held.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= WORDS_PER_DOMAIN).collect()})
+
+
+def fit_classifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[list[str], list[str], LogisticRegressionModel | None]:
+    """Domains, the words that tell them apart and a classifier, from at most ``sample`` rows of ``labelled (doc_id, text, domain)``.
 
     Rows are chosen by a hash of their id. Rows without an id, text or domain
     are ignored. There is no classifier for fewer than two domains.
@@ -84,14 +93,20 @@ def fit_classifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     domains = sorted(counts)
     if len(domains) < 2:
-        return domains, None
+        return domains, [], None
     share = min(1.0, sample / sum(counts.values()))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     number = F.array_position(F.lit(domains), F.col("domain")) - 1
-    chosen = _frequencies(rows.where(place < share).select("text", number.cast("double").alias("label"))).select("features", "label").checkpoint()
+    rows = rows.select("text", number.cast("double").alias("label"), place.alias("place"))
+    chosen = rows.where(F.col("place") < share).checkpoint()
     if chosen.select("label").distinct().count() < len(domains):
-        chosen = _frequencies(rows.select("text", number.cast("double").alias("label"))).select("features", "label")
-    return domains, LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(chosen)
+        # Domains too rare for the sample: the first rows of each one by place, no more in all than before.
+        rank = F.row_number().over(Window.partitionBy("label").orderBy("place"))
+        chosen = rows.withColumn("rank", rank).where(F.col("rank") <= max(1, sample // len(domains))).checkpoint()
+    words = _common_words(chosen)
+    # The sample is small, and every iteration is a job over its partitions.
+    features = _with_words(chosen, words).select("features", "label").checkpoint().coalesce(2)
+    return domains, words, LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(features)
 
 
 def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, temper: float = 0.5,
@@ -106,15 +121,16 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | No
     result. A domain without tokens is left out of the targets.
     """
     mixer = Mixer(*fit_classifier(labelled), lowest, highest)
-    rows = mixer.shares(docs.select("doc_id", "text", n_tokens(F.col("text")).alias("n_tokens"))).drop("text").withColumn("rate", mixer.start()).checkpoint()
+    rows = mixer.shares(docs.select("doc_id", "text", n_tokens(F.col("text")).alias("n_tokens"))).drop("text").checkpoint()
+    cells = rows.groupBy("shares").agg(F.sum("n_tokens").alias("n_tokens")).withColumn("rate", mixer.start()).checkpoint()
 
     def totals(rate) -> list[float]:
         sums = [F.sum(F.col("n_tokens") * rate * F.get("shares", F.lit(k))) for k in range(len(mixer.domains))]
-        return [x or 0.0 for x in rows.agg(*sums).first()] if sums else []
+        return [x or 0.0 for x in cells.agg(*sums).first()] if sums else []
 
     present = totals(F.lit(1.0))
     if not sum(present):
-        return mixer, rows
+        return mixer, rows.withColumn("rate", mixer.rate())
     wanted = [weights.get(d, 0.0) if weights else (n / sum(present)) ** temper for d, n in zip(mixer.domains, present)]
     wanted = [w / sum(wanted) for w in wanted]
     size = max(n / w for n, w in zip(present, wanted) if w > 0)
@@ -129,8 +145,8 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | No
             break
         mixer.steps.append(step)
         # The rates are kept, so a step costs the same however many came before it.
-        rows = rows.withColumn("rate", mixer.moved(F.col("rate"), F.array(*map(F.lit, step)))).checkpoint()
-    return mixer, rows
+        cells = cells.withColumn("rate", mixer.moved(F.col("rate"), F.array(*map(F.lit, step)))).checkpoint()
+    return mixer, rows.withColumn("rate", mixer.rate())
 
 
 def mix(docs: DataFrame, mixer: Mixer) -> DataFrame:
