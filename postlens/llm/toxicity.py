@@ -22,7 +22,7 @@ BUCKETS = 1 << 18
 #: Besides whole words, their beginnings of this many bytes are features.
 BEGINNINGS = (4, 6)
 FEWEST_DOCUMENTS = 5
-#: A feature's share of toxic documents must exceed that of all documents by this factor.
+#: Toxic documents must hold a feature this many times as often as clean ones do.
 LEAST_EXCESS = 2.0
 #: Cost of a unit of weight, which leaves features without clear evidence at zero.
 PENALTY = 1.0
@@ -107,11 +107,12 @@ def _features(batches):
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SentenceModel:
     """Fit on at most ``sample`` documents of ``labels (doc_id, toxic)``, chosen by a hash of their id.
 
-    Only features count that toxic documents hold more often than others do,
-    and that at least ``FEWEST_DOCUMENTS`` documents hold; nothing else of the
-    sample reaches the driver program. Rows without an id or label are
-    ignored; a document with several labels counts as toxic if one of them
-    says so. Without toxic documents every text is clean.
+    Only features count that toxic documents hold more often than clean ones
+    do, however many documents are toxic, and that at least
+    ``FEWEST_DOCUMENTS`` documents hold; nothing else of the sample reaches
+    the driver program. Rows without an id or label are ignored; a document
+    with several labels counts as toxic if one of them says so. Without toxic
+    documents every text is clean.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -122,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     if not share:
         return SentenceModel(np.zeros(BUCKETS), -12.0)
     held = rows.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"))
-    used = held.where((F.col("n") >= FEWEST_DOCUMENTS) & (F.col("hits") > LEAST_EXCESS * share * F.col("n"))).select("bucket").toArrow()
+    telling = F.col("hits") * (1 - share) > LEAST_EXCESS * share * (F.col("n") - F.col("hits"))
+    used = held.where((F.col("n") >= FEWEST_DOCUMENTS) & telling).select("bucket").toArrow()
     used = np.sort(used["bucket"].to_numpy())
 
     def marked(batches):

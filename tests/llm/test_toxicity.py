@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm.toxicity import held_out, score_toxicity, train
@@ -10,13 +11,13 @@ from postlens.llm.toxicity import held_out, score_toxicity, train
 INSULTS = ["blorgface", "snarkwit", "grumpled"]
 
 
-def corpus(n, seed):
+def corpus(n, seed, share=0.2):
     rng = random.Random(seed)
     sentence = lambda: " ".join("".join(rng.choice("aeioutrsn") for _ in range(rng.randrange(2, 7))) for _ in range(rng.randrange(3, 12)))
     rows, labels = [], []
     for i in range(n):
         sentences = [sentence() for _ in range(rng.randrange(1, 12))]
-        if toxic := rng.random() < 0.2:
+        if toxic := rng.random() < share:
             k = rng.randrange(len(sentences))
             sentences[k] = f"{sentences[k]} {rng.choice(INSULTS)}"
         rows.append((i, ". ".join(sentences) + "."))
@@ -41,6 +42,15 @@ def test_learns_sentences_from_documents(spark, documents):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+@pytest.mark.parametrize("share", [0.5, 0.8])
+def test_learns_when_many_documents_are_toxic(spark, documents, share):
+    rows, labels = corpus(1500, 1, share)
+    model = train(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    unseen, truth = corpus(400, 2, share)
+    got = {r["row"]["doc_id"]: r["score"] >= 0.5 for r in score_toxicity(documents(unseen), model).collect()}
+    assert sum(got[i] == bool(t) for i, t in truth) >= 0.98 * len(truth)
+
+
 def test_missing_labels_and_empty_tables(spark, documents):
     docs = documents([(1, "some text"), (1, "some text")]).withColumn("score", F.lit("clash"))
     model = train(docs, spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int"))
