@@ -125,6 +125,7 @@ def hashtag_profiles(distinct: DataFrame, dims: int = 128) -> DataFrame:
 
     Pair counts are aggregated first, then folded into at most ``dims`` buckets
     per hashtag, so the per-hashtag vector is bounded however popular the tag.
+    ``features`` is null for hashtags that never share a status with another one.
     """
     tags = carried_terms()
     per_status = distinct.select(F.array_sort(tags).alias("tags")).where(F.size("tags") >= 1)
@@ -139,21 +140,27 @@ def hashtag_profiles(distinct: DataFrame, dims: int = 128) -> DataFrame:
     unit = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)) / F.col("norm"))
     feats = vec.select("term", array_to_vector(unit).alias("features"))
-    return counts.join(feats, "term")
+    return counts.join(feats, "term", "left")
+
+
+#: Cluster of the hashtags that never share a status with another one.
+ALONE = -1
 
 
 def hashtag_clusters(distinct: DataFrame, k: int = 8, dims: int = 128, seed: int = 7) -> DataFrame:
-    """``(term, cluster, n_statuses)``: k-means themes over the hashtags' co-occurrence profiles.
+    """``(term, cluster, n_statuses)`` of every hashtag: k-means themes over their co-occurrence profiles.
 
-    Hashtags that never share a status with another tag have no profile and
-    are left out.
+    Hashtags that never share a status with another tag have no profile to
+    compare; they form the cluster ``ALONE``.
     """
     prof = materialise(hashtag_profiles(distinct, dims))
-    n = prof.count()
+    known = prof.where(F.col("features").isNotNull())
+    alone = prof.where(F.col("features").isNull()).select("term", F.lit(ALONE).alias("cluster"), "n_statuses")
+    n = known.count()
     if n == 0:
-        return prof.select("term", F.lit(0).alias("cluster"), "n_statuses")
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(prof)
-    return model.transform(prof).select("term", F.col("cluster").cast("int").alias("cluster"), "n_statuses")
+        return alone
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(known)
+    return model.transform(known).select("term", F.col("cluster").cast("int").alias("cluster"), "n_statuses").unionByName(alone)
 
 
 def word_embeddings(tokenized: DataFrame, size: int = 32, min_count: int = 5, seed: int = 11) -> DataFrame:

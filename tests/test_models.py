@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_col, tokens_col
+from postlens.operators import learning as L
 from postlens.operators.posts import resolved_text
 from postlens.plans import models as MO
 from postlens.plans import statuses as ST
@@ -58,3 +59,13 @@ def test_emotion_classifier_scores_every_post(spark, sf001):
     posts = Inputs(spark, sf001).posts()
     assert out.count() == posts.count()
     assert out.where(F.col("predicted_emotion").isNull()).count() == 0
+
+
+def test_hashtag_clusters_keep_every_hashtag(spark):
+    statuses = [["a", "b"], ["a", "b", "c"], ["Solo"], ["solo"], None, [], ["x", "y"]]
+    df = spark.createDataFrame([(tags,) for tags in statuses], "hashtags array<string>")
+    got = {r["term"]: (r["cluster"], r["n_statuses"]) for r in L.hashtag_clusters(df, k=2).collect()}
+    assert {t: n for t, (_, n) in got.items()} == {"a": 2, "b": 2, "c": 1, "solo": 2, "x": 1, "y": 1}
+    assert [t for t, (c, _) in got.items() if c == L.ALONE] == ["solo"]
+    only = L.hashtag_clusters(df.where("array_contains(hashtags, 'solo') or array_contains(hashtags, 'Solo')")).collect()
+    assert [tuple(r) for r in only] == [("solo", L.ALONE, 2)]
