@@ -41,6 +41,21 @@ def test_totals_meet_targets(documents, weights, lowest):
         assert repeated["n"].sum() == pytest.approx(totals.sum(), rel=0.1)
 
 
+def test_rare_domain_meets_its_target(documents):
+    # Made-up texts: one document in 200 belongs to the rare domain.
+    docs = documents([(i, "wou zow " * 10 if i % 200 == 0 else "the hit " * 10, "woo" if i % 200 == 0 else "tee") for i in range(2000)])
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    mixer, rows = fit_mix(docs, labelled)
+    found = rows.toPandas()
+    totals = (found["n_tokens"] * found["rate"]).to_numpy() @ np.stack(found["shares"])
+    present = found["n_tokens"].to_numpy() @ np.stack(found["shares"])
+    assert totals[1] / totals[0] == pytest.approx((present[1] / present[0]) ** 0.5, rel=0.01)
+    assert found["rate"].min() >= 1 and not mixer.missed
+    with pytest.warns(UserWarning, match="out of reach"):
+        mixer, _ = fit_mix(docs, labelled, highest=2.0)
+    assert "woo" in mixer.missed
+
+
 def test_odd_rows(documents):
     rows = [(1, None, "tee"), (2, "", None), (3, "te " * 50_000, None), (3, "te " * 50_000, None), (None, "wo", "woo"), *corpus(40)[4:]]
     docs = documents(rows).withColumn("shares", F.lit("clash"))
