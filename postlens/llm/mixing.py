@@ -141,6 +141,7 @@ def _fit_pulls(cells: DataFrame, mixer: Mixer, present: np.ndarray, wanted: np.n
     Where documents may shrink, the total is the smallest at which no domain
     has to. Where none may, it is left open, as a document brings tokens of
     other domains along: then the pulls weighted by the targets sum to zero.
+    Raises an error if no best pulls are found.
     """
     live, count = np.flatnonzero(present), len(present)
     n, w = present[live], wanted[live]
@@ -178,6 +179,8 @@ def _fit_pulls(cells: DataFrame, mixer: Mixer, present: np.ndarray, wanted: np.n
                 new = at(x + length * step)
             x, (value, tokens, change) = x + length * step, new
             steps += 1
+        else:
+            raise RuntimeError(f"mixing rates did not settle within {STEPS} steps")
     pulls, sums = np.zeros(count), np.zeros(count)
     pulls[live], sums[live] = x, tokens
     return pulls, sums

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.llm import mixing
 from postlens.llm.mixing import fit_mix, mix
 
 
@@ -56,6 +57,17 @@ def test_rare_domain_meets_its_target(documents):
     assert "woo" in mixer.missed
 
 
+def test_overlapping_domains_settle_or_raise(spark, monkeypatch):
+    cells = spark.createDataFrame([([0.84, 0.16], 9000), ([0.64, 0.36], 1000)], "shares array<double>, n_tokens long")
+    mixer = mixing.Mixer(["tee", "woo"], [], None, 1.0, float("inf"))
+    present, wanted = np.array([8200.0, 1800.0]), np.array([0.7, 0.3])
+    _, tokens = mixing._fit_pulls(cells, mixer, present, wanted)
+    assert tokens / tokens.sum() == pytest.approx(wanted, rel=1e-3)
+    monkeypatch.setattr(mixing, "STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        mixing._fit_pulls(cells, mixer, present, wanted)
+
+
 def test_odd_rows(documents):
     rows = [(1, None, "tee"), (2, "", None), (3, "te " * 50_000, None), (3, "te " * 50_000, None), (None, "wo", "woo"), *corpus(40)[4:]]
     docs = documents(rows).withColumn("shares", F.lit("clash"))
