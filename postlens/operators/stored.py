@@ -160,3 +160,34 @@ def topic_report(tweets: DataFrame, hashtags: DataFrame, words: DataFrame, menti
     cols = [c for part in parts for c in part.columns]
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols]).select(
         F.lit(topic).alias("topic"), *cols)
+
+
+def reports_by_topic(tweets: DataFrame, hashtags: DataFrame, words: DataFrame, mentions: DataFrame,
+                     sentiment: DataFrame, start=None, end=None) -> DataFrame:
+    """The answers of :func:`topic_report` for every topic with a tweet in range, one row each.
+
+    Each question is one aggregation over all topics; the answers, a row per topic,
+    are stacked and folded like those of a single topic.
+    """
+    tweets, hashtags, words, mentions, sentiment = (
+        select_rows(df, None, start, end) for df in (tweets, hashtags, words, mentions, sentiment))
+
+    def ranked(counts: DataFrame, k: int, name: str) -> DataFrame:
+        terms = F.sort_array(F.collect_list(F.struct("rank", "term")))
+        return top_terms_by_topic(counts, k).groupBy("topic").agg(F.transform(terms, lambda s: s["term"]).alias(name))
+
+    means = [round_half_up(F.round(F.try_divide(F.sum(f"{s}_pct"), F.count(F.lit(1))), 8)).alias(f"{s}_avg") for s in SCORES]
+    best = top_tweet_by_topic(tweets).select(
+        "topic", F.col("id").alias("top_tweet_id"), F.col("text").alias("top_tweet_text"),
+        F.col("user_name").alias("top_tweet_user"), F.col("engagement").alias("top_tweet_engagement"))
+    parts = [tweets.groupBy("topic").agg(F.count(F.lit(1)).alias("n_tweets")), ranked(hashtags, 10, "top_hashtags"),
+             ranked(words.where(F.col("term") != ""), 10, "top_words"),
+             ranked(mentions, 1, "users").select("topic", F.element_at("users", 1).alias("top_user")),
+             sentiment.groupBy("topic").agg(*means), best]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    cols = [c for part in parts for c in part.columns if c != "topic"]
+    none = F.array().cast("array<string>")
+    folded = stacked.groupBy("topic").agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols]).where("n_tweets > 0")
+    return folded.withColumns({c: F.coalesce(c, none) for c in ("top_hashtags", "top_words")})

@@ -51,9 +51,11 @@ def write_partitioned(df: DataFrame, path: str, batch: str, time_col: str = "cre
     out = df.withColumn("topic_dir", F.col("topic")).withColumn("day", utc_day(F.col(time_col))).withColumn(
         "batch", F.lit(batch)
     )
-    # Cluster rows by their directory, so that a batch doesn't write one small file per task and
-    # directory. Adaptive execution splits the rows of a (topic, day) that is much larger than others.
-    out = out.hint("rebalance", "topic_dir", "day")
+    # Cluster rows by their directory, so that a batch doesn't write one small file per task and directory.
+    # Adaptive execution also splits the rows of a (topic, day) that is much larger than others; without it the
+    # hint would do nothing.
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    out = out.hint("rebalance", "topic_dir", "day") if adaptive else out.repartition("topic_dir", "day")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -98,6 +100,6 @@ def current_rows(versions: DataFrame, columns: list[str], key: str = "id") -> Da
     0 once retracted; at most one version per key is current.
     """
     agg = versions.groupBy(key, "version").agg(
-        F.sum("sign").alias("_net"), *[F.first(c).alias(c) for c in columns if c != key]
+        F.sum("sign").alias("_net"), *[F.first(c).alias(c) for c in columns if c not in (key, "version")]
     )
     return agg.where(F.col("_net") > 0).select(*columns)

@@ -6,20 +6,28 @@ import shutil
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postlens.operators import counts as CT
+from postlens.operators import posts as P
+from postlens.operators import stored as ST
+from postlens.plans.inputs import Inputs
 from postlens.plans import producer as PD
 from postlens.plans import sentiment as SE
 from postlens.plans import streams as SM
 from postlens.sources import store
+from postlens.sources.pointer import latest_pointer, publish_pointer
+from postlens.sources.tables import read_stream
+from postlens.sources.tableset import TableSet, busy_days
 from postlens.streaming import jobs as J
 
 CONFIG = ("topic_runs", "stopword_lines", "lexicon_lines", "emoji_aliases")
 
 
-def _land(src_folder, landing, table, parts, sort_key, take=None):
-    """Split a table into ordered part files under ``landing/<table>.parquet/``; land parts ``take``."""
-    t = pq.read_table(os.path.join(src_folder, f"{table}.parquet"))
+def _land(src_folder, landing, table, parts, sort_key, take=None, topics=None):
+    """Split a table, or its rows of some ``topics``, into ordered part files under ``landing/<table>.parquet/``; land parts ``take``."""
+    t = pq.read_table(os.path.join(src_folder, f"{table}.parquet"), filters=[("topic", "in", topics)] if topics else None)
     t = t.take(pc.sort_indices(t, sort_keys=[(sort_key, "ascending")]))
     size = -(-t.num_rows // parts)
     out = os.path.join(landing, f"{table}.parquet")
@@ -61,6 +69,106 @@ def test_posts_stream_equals_batch_across_restart(spark, source, scratch):
     assert _rows(tables["sentiment"]) == _rows(SE.score_sentiment(spark, landing))
 
 
+def test_stop_before_commit_and_merges_change_nothing(spark, odd, scratch, monkeypatch):
+    """A batch that was stored but not committed runs again; its files may have been merged by then."""
+    landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "tables", "ckpt"))
+    os.makedirs(landing)
+    _config(odd, landing)
+    # By a counter, so that every batch has rows of every day and deliveries of one id arrive in any order.
+    _land(odd, landing, "statuses", 4, "favorite_count", topics=["matchday", "007"])
+    merge, stops = TableSet.merge, iter([False, True, False, True])
+
+    def merge_then_stop(self, *args):
+        merged = merge(self, *args)
+        if next(stops, False):
+            raise RuntimeError("stopped before the batch was committed")
+        return merged
+
+    monkeypatch.setattr(TableSet, "merge", merge_then_stop)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            J.stream_posts_to_tables(spark, landing, landing, target, ckpt, max_files_per_trigger=1, merge_at=2)
+    J.stream_posts_to_tables(spark, landing, landing, target, ckpt, max_files_per_trigger=1, merge_at=2)
+    live = latest_pointer(spark, target)[1]["live"]
+    assert any(batches[0].startswith("merged") for batches in live["tweets"].values())
+    tables = J.read_post_tables(spark, target)
+    raw = spark.read.parquet(os.path.join(landing, "statuses.parquet"))
+    newest = raw.groupBy("id").agg(F.max("received_at").alias("received_at"))
+    # Deliveries of one id may tie; every stored post is one of the latest.
+    wanted = P.posts_from_deliveries(raw.join(newest, ["id", "received_at"]), Inputs(spark, odd).table("topic_runs"), [])
+    cols = ["id", "created_at", "topic", "text", "user_name", "like_count", "retweet_count"]
+    got = _rows(tables["tweets"], cols)
+    assert set(got) <= set(_rows(wanted, cols)) and len({r[0] for r in got}) == len(got)
+    assert len(got) > newest.count() / 3
+    # The other tables describe exactly the stored posts.
+    for kind in CT.KINDS:
+        assert _rows(tables[f"{kind}s"]) == _rows(CT.interval_counts(tables["posts"], kind)), kind
+    assert _rows(tables["sentiment"], ["id"]) == _rows(tables["tweets"], ["id"])
+
+
+def test_live_report_equals_single_reports(spark, source, scratch):
+    landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "tables", "ckpt"))
+    os.makedirs(landing)
+    _config(source, landing)
+    _land(source, landing, "statuses", 3, "received_at")
+    J.stream_posts_to_tables(spark, landing, landing, target, ckpt, max_files_per_trigger=1, merge_at=2)
+    names = ("tweets", "hashtags", "words", "mentions", "sentiment")
+    for start, end in ((None, None), ("2026-03-09", "2026-03-16 00:00:00.000")):
+        report = SM.stored_topic_report(spark, target, start, end)
+        got = {r["topic"]: tuple(r) for r in report.collect()}
+        posts = PD.ingest_statuses(spark, landing)
+        counts = {r[0]: r[1] for r in ST.select_rows(posts, None, start, end).groupBy("topic").count().collect()}
+        assert {t: r[1] for t, r in got.items()} == counts
+        tables = J.read_post_tables(spark, target)
+        for topic in list(got)[:3]:
+            assert got[topic] == tuple(ST.topic_report(*[tables[t] for t in names], topic, start, end).first())
+
+
+def test_reads_only_the_topic_and_days_asked_for(spark, source, scratch):
+    landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "tables", "ckpt"))
+    os.makedirs(landing)
+    _config(source, landing)
+    _land(source, landing, "statuses", 1, "received_at")
+    J.stream_posts_to_tables(spark, landing, landing, target, ckpt)
+    ExplainMode = spark._jvm.org.apache.spark.sql.execution.ExplainMode
+    words = TableSet(spark, target).read("words", J.schemas.STORED_COUNTS, "matchday", "2026-03-09", "2026-03-11")
+    filters = words._jdf.queryExecution().explainString(ExplainMode.fromString("formatted")).split("PartitionFilters: ")[1].split("\n")[0]
+    assert "day#" in filters and "topic_dir#" in filters
+    days = {f.split("/day=")[1].split("/")[0] for f in words.inputFiles()}
+    assert days <= {"2026-03-09", "2026-03-10", "2026-03-11"}
+    files = TableSet(spark, target).read("words", J.schemas.STORED_COUNTS).inputFiles()
+    assert len(files) == len({os.path.dirname(f) for f in files}), "one file per topic and day"
+
+
+def test_busy_days_are_split(spark, scratch):
+    # Adaptive execution, which streams run without, would join parts as small as these.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    # Made-up posts, most of them on one day.
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 'a', 'b') topic", "timestamp'2026-03-02 10:00:00' created_at")
+    tables = TableSet(spark, os.path.join(scratch, "t"))
+    try:
+        tables.write("rows", rows, "x", busy=busy_days(rows, 300))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tables.publish("run", 0, "x", ["rows"])
+    back = tables.read("rows", rows.schema)
+    assert _rows(back) == _rows(rows)
+    files = back.inputFiles()
+    assert sum("topic_dir=a" in f for f in files) > 1 and sum("topic_dir=b" in f for f in files) == 1
+
+
+def test_streams_run_without_python_workers(spark, source, scratch):
+    stream = read_stream(spark, source, "statuses")
+    assert "Python" not in J.latest_delivery_changes(stream)._jdf.queryExecution().toString()
+
+
+def test_second_writer_of_a_pointer_fails(spark, scratch):
+    publish_pointer(spark, scratch, 1, {"a": 1})
+    with pytest.raises(RuntimeError):
+        publish_pointer(spark, scratch, 1, {"a": 2})
+    assert latest_pointer(spark, scratch) == (1, {"a": 1})
+
+
 def test_replayed_batch_replaces_its_output(spark, scratch):
     path = os.path.join(scratch, "counts")
     # Made-up count rows for the test.
