@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Tasks split texts into pieces that the split pattern never joins, and look the
-pieces up in a bounded cache. Pieces not seen before are encoded by a recursive
+pieces up in a bounded cache. Pieces not seen before are split into words, the
+matches of the pattern. Words not seen before are encoded by a recursive
 DuckDB query inside the task: one row per token position joins the merge table,
 every word contracts its leftmost pair of lowest rank, and words without a
 mergeable pair drop out. An ordered aggregation over the ids gives the bytes
@@ -27,7 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The recursion keeps a word's rows of every step, so their number grows with the square of its length.
 SQUARES_PER_QUERY = 4_000_000
 LONGEST_ROW_WORD = 200
-CACHED_PIECES = 150_000
+#: Pieces, and words, that a task remembers; those not used for longest are forgotten.
+CACHED_PIECES = 200_000
 
 ENCODE_SQL = """
 WITH RECURSIVE part(word, pos, tok, following, step) AS (
@@ -55,6 +57,29 @@ FROM ids JOIN vocabulary USING (tok) GROUP BY piece ORDER BY piece
 """
 
 
+class Recent(dict):
+    """A cache of the entries used last. Lookups by ``need`` keep an entry; at most ``limit`` stay."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def need(self, key) -> bool:
+        """Whether ``key`` is missing; one that was about to be forgotten comes back."""
+        if key in self:
+            return False
+        if key in self.older:
+            self[key] = self.older[key]
+            return False
+        return True
+
+    def age(self, limit: int) -> None:
+        """Forget what has not been used since the last time that half of ``limit`` was reached."""
+        if len(self) > limit // 2:
+            self.older = dict(self)
+            self.clear()
+
+
 class Codec:
     """Encodes and decodes pieces of text with one rank file (lines of base64 token and rank)."""
 
@@ -75,8 +100,7 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", pair=np.array(pairs, np.int64), merged=np.array(merged, np.int32))
         self._table("vocabulary", tok=np.array(list(self.ranks.values()), np.int32), bytes=[t.hex() for t in self.ranks])
-        self.known: dict[str, tuple[bytes, bytes]] = {}
-        self.known_first: dict[str, tuple[bytes, bytes]] = {}
+        self.words, self.known, self.known_first = Recent(), Recent(), Recent()
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -149,10 +173,12 @@ class Codec:
     def _learn(self, pieces: list[str]) -> list[tuple[bytes, bytes]]:
         """Ids (little-endian unsigned 32-bit) and decoded bytes of pieces."""
         words = [self.find(p) for p in pieces]
-        distinct = list({w: None for ws in words for w in ws})
-        ids = dict(zip(distinct, self.encode_words(distinct)))
-        joined = [np.concatenate([ids[w] for w in ws]) if ws else np.zeros(0, np.int32) for ws in words]
-        return [(i.astype("<u4").tobytes(), b) for i, b in zip(joined, self.decode(joined))]
+        self.words.age(CACHED_PIECES)
+        new = [w for w in dict.fromkeys(w for ws in words for w in ws) if self.words.need(w)]
+        ids = self.encode_words(new)
+        self.words.update(zip(new, zip([i.astype("<u4").tobytes() for i in ids], self.decode(ids))))
+        found = [[self.words[w] for w in ws] for ws in words]
+        return [f[0] if len(f) == 1 else (b"".join([i for i, _ in f]), b"".join([b for _, b in f])) for f in found]
 
     def encode_texts(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Ids and decoded bytes of whole texts.
@@ -161,8 +187,8 @@ class Codec:
         of the split pattern, so texts are cut there. Texts with other runs of
         blanks next to a space are kept as one piece.
         """
-        if len(self.known) + len(self.known_first) > CACHED_PIECES:
-            self.known, self.known_first = {}, {}
+        self.known.age(CACHED_PIECES)
+        self.known_first.age(CACHED_PIECES)
         cut, whole, new, new_first = [], [], {}, {}
         for k, text in enumerate(texts):
             parts = text.split(" ")
@@ -170,10 +196,10 @@ class Codec:
                 whole.append(k)
                 continue
             cut.append((k, parts))
-            if parts[0] not in self.known_first:
+            if self.known_first.need(parts[0]):
                 new_first[parts[0]] = None
             for p in parts[1:]:
-                if p not in self.known:
+                if p not in self.known and self.known.need(p):
                     new[p] = None
         learnt = self._learn([*new_first, *(" " + p for p in new), *(texts[k] for k in whole)])
         self.known_first.update(zip(new_first, learnt))
