@@ -3,7 +3,9 @@
 Only documents carry labels, yet a few sentences make a document toxic. Each
 sentence gets a probability from its words, and noisy-or combines them: a
 document is clean when every sentence is. Training on document labels then
-finds the sentences by itself. The model is fitted on a bounded sample of
+finds the sentences by itself. Length alone says nothing: sentences without a
+telling word share one base rate per document, and of the sentences that are
+more likely clean only the worst counts in a score. The model is fitted on a bounded sample of
 labelled documents and scores every text whole.
 """
 
@@ -62,25 +64,23 @@ def _softplus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, x)
 
 
-def fit(features: np.ndarray, sentence: np.ndarray, owner: np.ndarray, plain: np.ndarray, toxic: np.ndarray,
-        steps: int = 300) -> tuple[np.ndarray, float]:
+def fit(features: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights per feature and a bias, so that noisy-or over each document's sentences meets its label.
 
     ``features`` and ``sentence`` pair every feature with the sentence that
-    holds it, ``owner`` gives each such sentence's document, and ``plain``
-    counts each document's sentences without features, which all score the
-    bias. Weights are never negative: harmless words cannot make up for an
+    holds it and ``owner`` gives each such sentence's document. A document's
+    sentences without features count as one, which scores the bias. Weights are never negative: harmless words cannot make up for an
     insult in the same sentence.
     """
     weights, bias = np.zeros(features.max() + 1 if len(features) else 0), -6.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
         score = np.bincount(sentence, weights[features], minlength=len(owner)) + bias
-        clean = np.bincount(owner, _softplus(score), minlength=len(toxic)) + plain * _softplus(bias)
+        clean = np.bincount(owner, _softplus(score), minlength=len(toxic)) + _softplus(bias)
         per_document = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0)
         slope = per_document[owner] / (1 + np.exp(-np.clip(score, -500, 500)))
-        by_plain = (per_document * plain).sum() / (1 + np.exp(-bias))
-        gradient = np.append(np.bincount(features, slope[sentence], minlength=len(weights)) + PENALTY, slope.sum() + by_plain)
+        by_rest = per_document.sum() / (1 + np.exp(-bias))
+        gradient = np.append(np.bincount(features, slope[sentence], minlength=len(weights)) + PENALTY, slope.sum() + by_rest)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         change = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
@@ -148,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     first = np.cumsum(sentences) - sentences
     held_by, sentence = np.unique(first[documents] + local, return_inverse=True)
     owner = np.searchsorted(first, held_by, "right") - 1
-    weights, bias = fit(features, sentence, owner, sentences - np.bincount(owner, minlength=len(toxic)), toxic)
+    weights, bias = fit(features, sentence, owner, toxic)
     full = np.zeros(BUCKETS)
     full[used[:len(weights)]] = weights
     return SentenceModel(full, bias)
@@ -157,9 +157,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """``docs`` as a struct column ``row``, with ``score`` and ``sentences``.
 
-    ``score`` is the probability (0 to 1) that the document is toxic, and
-    ``sentences`` lists the sentences that are more likely toxic than not, in
-    order. A null or empty text has score 0 and no sentences.
+    ``score`` is the probability (0 to 1) that the document is toxic; it is 0.5
+    or more only if some sentence's is. ``sentences`` lists the sentences that
+    are more likely toxic than not, in order. A null or empty text has score 0 and no sentences.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -168,9 +168,13 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
             for part, texts in slices(batch):
                 words, sentence, owner, first, last = sentence_words(texts)
                 scores = shared.value.sentence_scores(words, sentence, len(owner))
-                clean = np.bincount(owner, _softplus(scores), minlength=len(texts))
+                likely = scores > 0
+                clean = np.bincount(owner[likely], _softplus(scores[likely]), minlength=len(texts))
+                worst = np.full(len(texts), -np.inf)
+                np.maximum.at(worst, owner[~likely], scores[~likely])
+                clean = clean + _softplus(worst)
                 found: list[list[str]] = [[] for _ in range(len(texts))]
-                for k in np.flatnonzero(scores > 0):
+                for k in np.flatnonzero(likely):
                     found[owner[k]].append(texts.data[first[k]:last[k]].tobytes().decode())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(-np.expm1(-clean)), pa.array(found, pa.list_(pa.string()))], ["row", "score", "sentences"])

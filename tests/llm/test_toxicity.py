@@ -39,7 +39,17 @@ def test_learns_sentences_from_documents(spark, documents):
     assert found and all(any(w in s for w in INSULTS) for s in found)
     assert [got[i]["score"] for i in (1000, 1001, 1002)] == [0, 0, 0]
     assert got[1004]["score"] > 0.5 and got[1004]["sentences"] == ["You SNARKWIT"]
-    assert all(0 <= r["score"] <= 1 for r in got.values())
+    assert got[1003]["score"] < 0.1 and all(0 <= r["score"] <= 1 for r in got.values())
+
+
+def test_length_says_nothing(spark, documents):
+    rows, labels = corpus(1500, 1)
+    model = train(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    clean = " ".join(t for (_, t), (_, toxic) in zip(*corpus(5000, 3)) if not toxic)
+    assert clean.count(".") > 20_000
+    short, long, insulted = (r["score"] for r in score_toxicity(
+        documents([(1, clean[:2000]), (2, clean), (3, f"{clean} You blorgface. {clean}")]), model).orderBy("row.doc_id").collect())
+    assert short < 0.5 and long < 0.5 < insulted
 
 
 @pytest.mark.parametrize("share", [0.5, 0.8])
