@@ -15,7 +15,7 @@ from collections import Counter
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.shipping import ship_package
@@ -39,6 +39,7 @@ SURROUNDINGS = 200
 IDENTIFIER = re.compile(r"\b[^\W\d]{4,40}\b")
 DICTIONARY_WORDS = 8000
 DICTIONARY_BYTES = 32768
+GROUPS = 32
 SPANS = "array<struct<kind: string, start: int, end: int, novelty: double>>"
 
 
@@ -62,7 +63,10 @@ def _count_identifiers(batches):
 def identifier_dictionary(docs: DataFrame) -> bytes:
     """A compression dictionary of the identifiers that most texts of ``docs`` share; no part of a string with digits enters it."""
     counts = docs.select("text").mapInArrow(_count_identifiers, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
+    # Each group of words is ranked by itself first, so the driver program gets a few lists, not one from every task.
+    ranks = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS))).orderBy(F.desc("n"), "word")
+    top = counts.where("n > 1").withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= DICTIONARY_WORDS)
+    top = top.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
     words = [r["word"].encode() for r in reversed(top)]
     lines = [b" ".join(words[i:i + 20]) for i in range(0, len(words), 20)]
     try:
