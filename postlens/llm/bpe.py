@@ -26,7 +26,7 @@ from postlens.llm.textkernel import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The recursion keeps a word's rows of every step, so their number grows with the square of its length.
-SQUARES_PER_QUERY = 4_000_000
+SQUARES_PER_QUERY = 500_000
 LONGEST_ROW_WORD = 200
 #: Pieces, and words, that a task remembers; those not used for longest are forgotten.
 CACHED_PIECES = 200_000
