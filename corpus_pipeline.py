@@ -33,10 +33,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates: the one with the smallest id."""
+    """One document of every group of near-duplicates: the one with the smallest id. Of equal rows one stays."""
     ship_package(spark)
     rest = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rest, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
