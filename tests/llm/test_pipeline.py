@@ -19,6 +19,7 @@ def test_stages(spark, documents, scratch):
         rows.append((i, f"{text(30)}. {'you blorgface' if toxic else text(2)}.\nAll rights reserved.", "en" if i % 4 else "fr"))
     words = text(60).split()
     rows += [(1000 + k, " ".join([*words[:59], word()]), "en") for k in range(3)] + [(2000, None, "en"), (2001, "", None)]
+    rows += [rows[1]] * 2
     documents(rows).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
 
@@ -29,6 +30,8 @@ def test_stages(spark, documents, scratch):
         before, docs = docs, spark.read.parquet(f"{scratch}/{number}")
         ids.append({r[0] for r in docs.select("doc_id").collect()})
         assert number == 4 or docs.columns == columns
+        if number == 2:
+            assert docs.count() == len(ids[2]), "equal rows leave one"
         if number == 1:
             assert docs.where(F.col("text").contains("All rights reserved.")).count() == 1
     clean = {i for i in range(400) if i % 5} | {1000, 1001, 1002, 2000, 2001}
