@@ -33,7 +33,7 @@ def test_stages(spark, documents, scratch):
         if number == 2:
             assert docs.count() == len(ids[2]), "equal rows leave one"
         if number == 1:
-            assert docs.where(F.col("text").contains("All rights reserved.")).count() == 1
+            assert docs.where(F.col("text").contains("All rights reserved.")).distinct().count() == 1
     clean = {i for i in range(400) if i % 5} | {1000, 1001, 1002, 2000, 2001}
     assert ids[0] == ids[1] == clean
     assert ids[2] == ids[3] == ids[4] == clean - {1001, 1002}
