@@ -12,8 +12,8 @@ from postlens.operators.posts import broadcast_if_small, keyword_matches, resolv
 MAX_BROADCAST_TOPICS = 100_000
 
 
-def validate_statuses(statuses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Failing deliveries with the first reason that applies.
+def checked_statuses(statuses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every delivery unchanged, with the first ``reason`` that makes it unusable (null when there is none).
 
     Order of checks: unknown topic, no author, no text, clock skew, bad counter.
     The known topics come from the (small, size-checked) run table and are
@@ -33,7 +33,7 @@ def validate_statuses(statuses: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("received_at") < F.col("created_at"), "clock skew")
         .when(bad_counter, "bad counter")
     )
-    return j.select("id", "received_at", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    return j.select(*statuses.columns, reason.alias("reason"))
 
 
 DELIVERY_STATE = ("topic", "favorite_count", "retweet_count")

@@ -93,14 +93,17 @@ def hashtag_first_seen(distinct: DataFrame) -> DataFrame:
                       F.col("first.id").alias("first_id"), "n_statuses")
 
 
-def approx_top_hashtags(statuses: DataFrame, k: int = 10) -> DataFrame:
-    """Up to ``k`` most used hashtags per topic (every delivery counts).
+def approx_top_hashtags(statuses: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Up to ``k`` most used hashtags per topic (every delivery counts), from a frequent-items sketch.
 
-    Counts are exact (partial aggregation before the shuffle keeps memory per
-    task bounded), which is within any approximation tolerance; the top-k
-    filter becomes a per-partition group limit ahead of the shuffle on topic.
+    A topic's sketch follows at most ``tracked`` terms at a time, whatever the
+    number of hashtags, and sketches of tasks merge. Counts are exact up to
+    that many terms; beyond, a count is off by at most about ``3.5 / tracked`` of
+    the topic's hashtags.
     """
     occ = statuses.select("topic", F.explode(tag_terms()).alias("term"))
-    counts = occ.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("frequency"))
-    w = Window.partitionBy("topic").orderBy(F.col("frequency").desc(), F.col("term").asc())
-    return counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).select("topic", "term", "frequency")
+    # More terms than wanted are asked for, so that ties at the end are settled by the term.
+    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(10 * k), F.lit(tracked))
+    found = occ.groupBy("topic").agg(sketch.alias("found"))
+    ordered = F.slice(F.array_sort(F.transform("found", lambda f: F.struct((-f["count"]).alias("n"), f["item"].alias("term")))), 1, k)
+    return found.select("topic", F.explode(ordered).alias("t")).select("topic", "t.term", (-F.col("t.n")).alias("frequency"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from postlens.operators import hashtags as H
 from postlens.operators import words as WD
 from postlens.operators.posts import resolved_text
 from postlens.plans.inputs import Inputs
+from postlens.sources.store import new_work_folder, source_name, write_partitioned
 from postlens.sources.wordlists import collect_bounded
 
 TREND_DAY = dt.date(2026, 3, 14)
@@ -135,9 +137,21 @@ def bigram_counts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def validate_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries that cannot be used, with the reason."""
+    """Write unusable deliveries to a quarantine table in a new work folder; return which they are and why."""
+    target = os.path.join(new_work_folder(spark, "validated"), "quarantine")
+    usable_statuses(spark, folder, target)
+    return spark.read.schema("id long, received_at timestamp, reason string").parquet(target).distinct()
+
+
+def usable_statuses(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """The deliveries that pass all checks, unchanged; the others are added to the ``quarantine`` table with the reason.
+
+    A repeated run over a folder replaces what it has put there before.
+    """
     i = Inputs(spark, folder)
-    return AU.validate_statuses(i.table("statuses"), i.table("topic_runs"))
+    checked = AU.checked_statuses(i.table("statuses"), i.table("topic_runs"))
+    write_partitioned(checked.where("reason IS NOT NULL"), quarantine, f"checks-{source_name(folder)}", time_col="received_at")
+    return checked.where("reason IS NULL").drop("reason")
 
 
 def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
