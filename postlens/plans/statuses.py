@@ -140,7 +140,7 @@ def validate_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Write unusable deliveries to a quarantine table in a new work folder; return which they are and why."""
     target = os.path.join(new_work_folder(spark, "validated"), "quarantine")
     usable_statuses(spark, folder, target)
-    return spark.read.schema("id long, received_at timestamp, reason string").parquet(target).distinct()
+    return spark.read.schema("id long, received_at timestamp, reason string").parquet(target).select("id", "received_at", "reason").distinct()
 
 
 def usable_statuses(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
