@@ -203,13 +203,19 @@ def test_dedupe_stream_keeps_first_delivery(spark, source, scratch):
     assert _rows(got.select("id", "received_at")) == _rows(firsts)
 
 
-def test_consumer_stream_equals_batch(spark, source, scratch):
+def test_consumer_stream_equals_batch_across_restart(spark, source, scratch):
     landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "tables", "ckpt"))
     os.makedirs(landing)
     _config(source, landing)
-    _land(source, landing, "channel_messages", 3, "kafka_ts")
-    J.consume_messages(spark, landing, landing, target, ckpt, max_files_per_trigger=1)
+    for take in ([0], [1, 2]):
+        _land(source, landing, "channel_messages", 3, "kafka_ts", take=take)
+        J.consume_messages(spark, landing, landing, target, ckpt, max_files_per_trigger=1)
     assert _rows(J.read_consumer_counts(spark, target)) == _rows(SM.consume_messages_batch(spark, landing))
+    for table, batch in (("tweets", PD.parse_channel_messages(spark, landing)), ("sentiment", SE.message_sentiment(spark, landing))):
+        stored = J.read_consumer_table(spark, target, table, batch.schema)
+        assert _rows(stored) == _rows(batch) and stored.count(), table
+    quarantine = J.read_consumer_table(spark, target, "quarantine", PD.quarantined_messages(spark, landing).schema)
+    assert quarantine.count() == PD.quarantined_messages(spark, landing).count() > 0
 
 
 def test_posts_table_same_in_batch_and_stream(spark, source, scratch):
