@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.timecols import utc_day
+
 TWEET_SEP = "£&€"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 CHANNELS = ("tweet", "top-words", "hashtags", "mentions", "sentiment")
@@ -164,3 +166,19 @@ def channel_audit(messages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("bad"), 1)).alias("n_malformed"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("n_null_key"),
     )
+
+
+def reconcile_channels(messages: DataFrame) -> DataFrame:
+    """``(topic, day, n_tweets, n_top_words, n_sentiments, n_missing)``: messages lost on the way, by topic and publishing day.
+
+    Every status leaves one message in each of three channels, so the fullest
+    channel says how many there should be. Malformed messages count as lost and
+    copies once. Only the topic and day of a message are shuffled, not its text.
+    """
+    after = F.expr("substr(value, instr(value, ';') + 1)")
+    topic = F.when(F.col("channel") == "tweet", tweet_fields(F.col("value"))["topic"]).otherwise(after)
+    usable = messages.where(F.col("channel").isin("tweet", "top-words", "sentiment") & message_problem().isNull())
+    each = distinct_messages(usable.select(*MESSAGE_KEY, topic.alias("topic"), utc_day(F.col("kafka_ts")).alias("day")))
+    names = {"n_tweets": "tweet", "n_top_words": "top-words", "n_sentiments": "sentiment"}
+    counts = each.groupBy("topic", "day").agg(*[F.count_if(F.col("channel") == channel).alias(name) for name, channel in names.items()])
+    return counts.withColumn("n_missing", 3 * F.greatest(*names) - F.col("n_tweets") - F.col("n_top_words") - F.col("n_sentiments"))
