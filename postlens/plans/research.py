@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import growth, links, releases
+from postlens.operators import camps, growth, links, releases
 from postlens.plans.inputs import Inputs
 from postlens.sources.store import new_work_folder
 
@@ -26,6 +26,11 @@ def shared_links(spark: SparkSession, folder: str) -> DataFrame:
     return links.shared_links(Inputs(spark, folder).table("statuses"))
 
 
+def opinion_camps(spark: SparkSession, folder: str) -> DataFrame:
+    """Camps of accounts in each topic that retweet each other much more than the rest."""
+    return camps.opinion_camps(Inputs(spark, folder).table("statuses"))
+
+
 def anonymised_release(spark: SparkSession, folder: str, secret: str = "release-key") -> DataFrame:
     """Write statuses and profiles with pseudonyms into a new work folder; return the released statuses."""
     i = Inputs(spark, folder)
