@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import clean_col, words_col
 from postlens.operators.hashtags import carried_terms
 from postlens.operators.posts import resolved_text
+from postlens.sources.store import written
 
 LANGUAGES = ("en", "it", "es", "fr", "de", "pt")
 
@@ -163,12 +164,27 @@ def hashtag_clusters(distinct: DataFrame, k: int = 8, dims: int = 128, seed: int
     return model.transform(known).select("term", F.col("cluster").cast("int").alias("cluster"), "n_statuses").unionByName(alone)
 
 
+#: Fewest tokens that are worth a training task of their own.
+TOKENS_PER_TASK = 1_000_000
+
+
+def training_tasks(n_tokens: int, slots: int) -> int:
+    """In how many tasks to train word vectors: one per ``TOKENS_PER_TASK`` tokens, at most one per slot of the cluster.
+
+    Each task trains on its share of the texts and the results are averaged after
+    every pass. So a task needs enough text to learn from, and more tasks than
+    run at once would only make the vectors worse.
+    """
+    return max(1, min(slots, n_tokens // TOKENS_PER_TASK))
+
+
 def word_embeddings(tokenized: DataFrame, size: int = 32, min_count: int = 5, seed: int = 11) -> DataFrame:
     """``(term, n, vector)``: word2vec vectors of the tokens (words seen at least ``min_count`` times)."""
-    tokenized = materialise(tokenized.select("tokens"))
+    tokenized = written(tokenized.select("tokens"), "tokens")
     docs = tokenized.where(F.size("tokens") >= 2)
+    n_tokens = docs.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="v", maxIter=3,
-                   windowSize=5)
+                   windowSize=5, numPartitions=training_tasks(n_tokens, tokenized.sparkSession.sparkContext.defaultParallelism))
     model = w2v.fit(docs)
     vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
     freq = tokenized.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))

@@ -1,5 +1,8 @@
 """Learned and approximate jobs against their acceptance rules."""
 
+import random
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_col, tokens_col
@@ -69,3 +72,27 @@ def test_hashtag_clusters_keep_every_hashtag(spark):
     assert [t for t, (c, _) in got.items() if c == L.ALONE] == ["solo"]
     only = L.hashtag_clusters(df.where("array_contains(hashtags, 'solo') or array_contains(hashtags, 'Solo')")).collect()
     assert [tuple(r) for r in only] == [("solo", L.ALONE, 2)]
+
+
+def test_word_vectors_train_in_several_tasks(spark, monkeypatch):
+    # Made-up texts about two subjects, whose words never meet.
+    rng = random.Random(1)
+    subjects = [[f"{kind}{i}" for i in range(8)] for kind in ("sea", "sky")]
+    df = spark.createDataFrame([(rng.choices(subjects[n % 2], k=8),) for n in range(8000)], "tokens array<string>")
+    monkeypatch.setattr(L, "TOKENS_PER_TASK", 16000)
+    spark.sparkContext.setJobGroup("word vectors", "")
+    rows = L.word_embeddings(df).collect()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("word vectors") for s in tracker.getJobInfo(j).stageIds]
+    assert {s.numTasks for s in stages if s and s.name.startswith("mapPartitions at Word2Vec")} == {4}
+    assert sum(r["n"] for r in rows) == 64000
+    vectors = {r["term"]: np.array(r["vector"]) / np.linalg.norm(r["vector"]) for r in rows}
+    assert set(vectors) == {w for s in subjects for w in s}
+    for word, vector in vectors.items():
+        nearest = max((w for w in vectors if w != word), key=lambda w: vector @ vectors[w])
+        assert nearest[:3] == word[:3]
+
+
+def test_training_tasks_follow_text_and_cluster():
+    n = L.TOKENS_PER_TASK
+    assert [L.training_tasks(t, 12) for t in (0, n, 5 * n, 500 * n)] == [1, 1, 5, 12]
