@@ -7,7 +7,9 @@ those that want to move do so in a round, chosen by a hash; otherwise
 neighbours would swap places for ever. When a level's rounds are over, every
 camp becomes one node of a smaller graph, and whole camps move. All topics are
 worked on together, and every step is a join or an aggregation whose result is written
-to the shared folder, so a lost executor never costs more than one step.
+to the shared folder, so a lost executor never costs more than one step. Joins on
+accounts or camps shuffle both sides (hint ``merge``): a broadcast in each of many rounds would send
+far more through Spark's driver than the graph itself holds.
 """
 
 from __future__ import annotations
@@ -47,10 +49,13 @@ def _with_degrees(links: DataFrame) -> DataFrame:
 def _moved(nodes: DataFrame, links: DataFrame, turn: int) -> DataFrame:
     """``nodes`` after one round of moves; ``restless`` tells who would gain by moving, whether or not it was their turn."""
     totals = nodes.groupBy("topic", "camp").agg(F.sum("degree").alias("total"))
-    near = links.where("a <> b").join(nodes.select("topic", F.col("node").alias("b"), "camp"), ["topic", "b"]).select(
-        "topic", F.col("a").alias("node"), "camp", "weight")
-    near = near.union(nodes.select("topic", "node", "camp", F.lit(0.0))).groupBy("topic", "node", "camp").agg(F.sum("weight").alias("shared"))
-    choices = near.join(totals, ["topic", "camp"]).join(nodes.withColumnRenamed("camp", "own"), ["topic", "node"])
+    # Totals join the nodes, which are far fewer than the links, and come along from there.
+    placed = nodes.select("topic", "node", "camp").join(totals.hint("merge"), ["topic", "camp"])
+    near = links.where("a <> b").join(placed.withColumnRenamed("node", "b").hint("merge"), ["topic", "b"]).select(
+        "topic", F.col("a").alias("node"), "camp", "total", "weight")
+    near = near.union(placed.select("topic", "node", "camp", "total", F.lit(0.0))).groupBy("topic", "node", "camp").agg(
+        F.sum("weight").alias("shared"), F.max("total").alias("total"))
+    choices = near.join(nodes.withColumnRenamed("camp", "own").hint("merge"), ["topic", "node"])
     stays = F.col("camp") == F.col("own")
     gain = F.col("shared") - F.col("degree") * (F.col("total") - F.when(stays, F.col("degree")).otherwise(0.0)) / F.col("whole")
     best = choices.withColumn("gain", gain).groupBy("topic", "node", "degree", "whole", "own").agg(
@@ -65,7 +70,7 @@ def _merged(links: DataFrame, camps: DataFrame) -> DataFrame:
     """``links`` between camps instead of nodes; those within a camp link it to itself."""
     ends = links
     for end in ("a", "b"):
-        ends = ends.join(camps.select("topic", F.col("node").alias(end), F.col("camp").alias(f"camp_{end}")), ["topic", end])
+        ends = ends.join(camps.select("topic", F.col("node").alias(end), F.col("camp").alias(f"camp_{end}")).hint("merge"), ["topic", end])
     return ends.groupBy("topic", F.col("camp_a").alias("a"), F.col("camp_b").alias("b")).agg(F.sum("weight").alias("weight"))
 
 
@@ -108,11 +113,11 @@ def find_camps(links: DataFrame) -> DataFrame:
 def _followed(camps: DataFrame, moves: DataFrame) -> DataFrame:
     """``camps`` after whole camps have moved; those of topics without moves stay."""
     moves = moves.select("topic", F.col("node").alias("camp"), F.col("camp").alias("next"))
-    return camps.join(moves, ["topic", "camp"], "left").select("topic", "node", F.coalesce("next", "camp").alias("camp"))
+    return camps.join(moves.hint("merge"), ["topic", "camp"], "left").select("topic", "node", F.coalesce("next", "camp").alias("camp"))
 
 
 def opinion_camps(statuses: DataFrame) -> DataFrame:
     """``(topic, user_key, camp, camp_size)``: the camp of every account that retweets or is retweeted, named after its smallest account."""
     found = find_camps(retweet_weights(statuses))
     named = found.groupBy("topic", "camp").agg(F.min("node").alias("name"), F.count(F.lit(1)).alias("camp_size"))
-    return found.join(named, ["topic", "camp"]).select("topic", F.col("node").alias("user_key"), F.col("name").alias("camp"), "camp_size")
+    return found.join(named.hint("merge"), ["topic", "camp"]).select("topic", F.col("node").alias("user_key"), F.col("name").alias("camp"), "camp_size")

@@ -83,3 +83,11 @@ def test_accounts_without_a_chain_of_links_are_apart(spark):
 
 def test_no_retweets_give_no_camps(spark, odd):
     assert camps.opinion_camps(read_table(spark, odd, "statuses").where("retweeted_status IS NULL")).isEmpty()
+
+
+def test_accounts_are_never_broadcast(spark):
+    links = spark.createDataFrame([("t", "a", "b", 1.0), ("t", "b", "a", 1.0)], "topic string, a string, b string, weight double")
+    nodes = camps._with_degrees(links).localCheckpoint()
+    for step in (camps._moved(nodes, links, 0), camps._merged(links, nodes), camps._followed(nodes, nodes)):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
