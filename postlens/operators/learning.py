@@ -15,9 +15,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import clean_col, words_col
+from postlens.functions.hashedfeatures import word_and_trigram_counts
+from postlens.functions.text import clean_col, tokens_col
+from postlens.llm.shipping import ship_package
 from postlens.operators.hashtags import carried_terms
 from postlens.operators.posts import resolved_text
+from postlens.sources.store import written
 
 LANGUAGES = ("en", "it", "es", "fr", "de", "pt")
 
@@ -34,49 +37,30 @@ def materialise(df: DataFrame) -> DataFrame:
     return out
 
 
-def with_language_features(df, text: str = "text", out: str = "feats"):
-    """Add word features (clean words, stop words kept) and character trigrams of the lower-cased raw text.
-
-    The character array is materialised as a column first, so the trigram
-    lambda indexes it instead of re-splitting the text at every position.
-    """
-    low = F.concat(F.lit(" "), F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "https?://[^ ]*|\\s+", " ")),
-                   F.lit(" "))
-    df = df.withColumn("_chars", F.split(low, "")).withColumn("_words", words_col(clean_col(F.col(text))))
-    chars = F.col("_chars")
-    n = F.size(chars)
-    idx = F.when(n >= 3, F.sequence(F.lit(1), n - 2)).otherwise(F.array().cast("array<int>"))
-    grams = F.transform(idx, lambda i: F.concat(F.lit("#"), F.array_join(F.slice(chars, i, 3), "")))
-    feats = F.concat(F.transform(F.col("_words"), lambda w: F.concat(F.lit("w:"), w)), grams)
-    return df.withColumn(out, feats).drop("_chars", "_words")
-
-
 def language_identification(distinct: DataFrame, stopwords: list[str], holdout_mod: int = 10) -> DataFrame:
     """``(id, predicted_lang)`` for every distinct status with non-empty resolved text.
 
     Labelled statuses are originals with one of six languages and at least three
     tokens; those whose id is divisible by ``holdout_mod`` are kept out of
     training so accuracy can be measured on them. A multinomial naive Bayes over
-    hashed word and character-trigram counts is fitted in one pass.
+    hashed counts of clean words (stop words kept) and of character trigrams of
+    the lower-cased raw text is fitted in one pass.
     """
-    from postlens.functions.text import tokens_col
-
-    text = resolved_text()
-    base = distinct.select("id", F.lower(F.trim(F.col("lang"))).alias("lang"), text.alias("text"),
+    ship_package(distinct.sparkSession)
+    base = distinct.select("id", F.lower(F.trim(F.col("lang"))).alias("lang"), resolved_text().alias("text"),
                            F.col("retweeted_status").isNull().alias("original"))
-    base = base.where(F.col("text").isNotNull() & (F.col("text") != ""))
-    base = with_language_features(base).select(
-        "id", "lang", "original", "feats", F.size(tokens_col(clean_col(F.col("text")), stopwords)).alias("n_tokens"))
-    # MLlib makes several passes; materialise the features once in the checkpoint folder.
-    base = materialise(base)
-    labelled = base.where(F.col("original") & F.col("lang").isin(*LANGUAGES) & (F.col("n_tokens") >= 3))
+    base = base.where(F.col("text").isNotNull() & (F.col("text") != "")).withColumn("clean", clean_col(F.col("text")))
+    raw = F.concat(F.lit(" "), F.lower(F.regexp_replace("text", "https?://[^ ]*|\\s+", " ")), F.lit(" "))
+    # Training and prediction each read the texts; vectors would take several times their space.
+    base = written(base.select("id", "lang", "original", "clean", raw.alias("raw")), "languages")
+    labelled = base.where(F.col("original") & F.col("lang").isin(*LANGUAGES) & (F.size(tokens_col(F.col("clean"), stopwords)) >= 3))
     train = labelled.where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
-    tf = HashingTF(inputCol="feats", outputCol="features", numFeatures=1 << 18)
+    features = word_and_trigram_counts(F.col("clean"), F.col("raw"), 1 << 18)
     indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
     nb = NaiveBayes(smoothing=0.1, modelType="multinomial")
-    model = Pipeline(stages=[tf, indexer, nb]).fit(train)
-    labels = model.stages[1].labels
-    pred = model.transform(base.drop("lang"))
+    model = Pipeline(stages=[indexer, nb]).fit(train.select("lang", features.alias("features")))
+    labels = model.stages[0].labels
+    pred = model.transform(base.select("id", features.alias("features")))
     back = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=labels)
     return back.transform(pred).select("id", "predicted_lang")
 

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from postlens.functions.hashedfeatures import word_and_trigram_counts
 from postlens.functions.text import clean_col, tokens_col
 from postlens.operators import learning as L
 from postlens.operators.posts import resolved_text
@@ -32,6 +34,20 @@ def test_language_identification_held_out_accuracy(spark, sf001):
         assert sub and sum(sub) / len(sub) >= 0.75, lang
 
 
+def test_language_features_are_those_of_hashing_each_term(spark):
+    from postlens.llm.shipping import ship_package
+
+    ship_package(spark)
+    texts = [("", "  "), ("ciao", " ciao \U0001f600\U0001f600! "), ("a bb a extraordinarily", " à bb日本語 a "), (None, None), ("x", " x ")]
+    rows = [(words, raw, [f"w:{w}" for w in (words or "").split()] + [f"#{raw[i:i + 3]}" for i in range(len(raw or "") - 2)])
+            for words, raw in texts]
+    df = spark.createDataFrame(rows, "words string, raw string, terms array<string>").coalesce(1)
+    want = HashingTF(inputCol="terms", outputCol="want", numFeatures=1 << 18).transform(df)
+    got = want.select("want", word_and_trigram_counts(F.col("words"), F.col("raw"), 1 << 18).alias("got")).collect()
+    assert len(got) == len(texts) and all(r["got"] == r["want"] for r in got)
+    assert sum(r["got"].values.sum() for r in got) == sum(len(terms) for _, _, terms in rows)
+
+
 def test_approx_distinct_authors_within_five_percent(spark, sf001):
     raw = Inputs(spark, sf001).table("statuses")
     exact = {(r["topic"], r["day"]): r["n"] for r in raw.where(F.col("user.screen_name").isNotNull()).groupBy(
