@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import threading
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -261,3 +262,17 @@ def test_watermarked_counts_never_exceed_the_complete_counts(spark, source, scra
     assert len(emitted) == len(set(emitted)), "each interval is emitted once"
     for key, n in emitted.items():
         assert key in complete and n <= complete[key]
+
+
+def test_tables_of_a_batch_are_written_at_the_same_time(spark, data_root, scratch, monkeypatch):
+    folder, target = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "tables")
+    together, write = threading.Barrier(len(J.POST_TABLES)), TableSet.write
+
+    def wait_for_the_others(self, *args, **kwargs):
+        together.wait(timeout=60)
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(TableSet, "write", wait_for_the_others)
+    J.stream_posts_to_tables(spark, folder, folder, target, os.path.join(scratch, "checkpoint"))
+    tables = J.read_post_tables(spark, target)
+    assert tables["tweets"].count() == tables["sentiment"].count() == Inputs(spark, folder).posts().count() > 0
