@@ -3,10 +3,10 @@
 Tasks split texts into pieces that the split pattern never joins, and look the
 pieces up in a bounded cache. Pieces not seen before are split into words, the
 matches of the pattern. Words not seen before are encoded by a recursive
-DuckDB query inside the task: one row per token position joins the merge table,
-every word contracts its leftmost pair of lowest rank, and words without a
-mergeable pair drop out. An ordered aggregation over the ids gives the bytes
-back. Nothing is shuffled, so a lost executor costs only its own tasks.
+DuckDB query inside the task: one row per word holds its tokens and the rank of
+every pair, each step contracts the leftmost pair of lowest rank and joins the
+merge table for the two pairs that this changes, and words without a mergeable
+pair drop out. An ordered aggregation over the ids gives the bytes back. Nothing is shuffled, so a lost executor costs only its own tasks.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ import base64
 import functools
 import heapq
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +27,30 @@ from postlens.llm.shipping import ship_package
 from postlens.llm.textkernel import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The recursion keeps a word's rows of every step, so their number grows with the square of its length.
-SQUARES_PER_QUERY = 500_000
+#: The recursion keeps a word's tokens of every step, so their number grows with the square of its length.
+SQUARES_PER_QUERY = 4_000_000
 LONGEST_ROW_WORD = 200
 #: Pieces, and words, that a task remembers; those not used for longest are forgotten.
 CACHED_PIECES = 200_000
 
-ENCODE_SQL = """
-WITH RECURSIVE part(word, pos, tok, following, step) AS (
-    SELECT word, pos, tok, lead(tok) OVER (PARTITION BY word ORDER BY pos), 0 FROM start
+#: The token before and after every word, and the cost of pairs that never merge.
+EDGE, NEVER = 16777215, 2147483647
+
+ENCODE_SQL = f"""
+WITH RECURSIVE part(word, toks, costs, merged, place) AS (
+    SELECT word, toks, costs, list_min(costs), list_position(costs, list_min(costs)) FROM start
     UNION ALL (
-        WITH best AS (
-            SELECT word, min(merged::BIGINT * 1048576 + pos) AS choice
-            FROM part JOIN merges ON pair = tok::BIGINT * 16777216 + following
-            GROUP BY word
-        ), contracted AS (
-            SELECT word, pos - (pos > choice % 1048576)::INT AS pos,
-                   CASE WHEN pos = choice % 1048576 THEN (choice // 1048576)::INT ELSE tok END AS tok, step + 1 AS step
-            FROM part JOIN best USING (word)
-            WHERE pos <> choice % 1048576 + 1
+        WITH contracted AS (
+            SELECT word, toks[:place - 1] || [part.merged] || toks[place + 2:] AS toks,
+                   costs[:place - 2] || [coalesce(l.merged, {NEVER}), coalesce(r.merged, {NEVER})] || costs[place + 2:] AS costs
+            FROM part LEFT JOIN merges l ON l.pair = toks[place - 1]::BIGINT * 16777216 + part.merged
+            LEFT JOIN merges r ON r.pair = part.merged::BIGINT * 16777216 + toks[place + 2]
+            WHERE part.merged < {NEVER}
         )
-        SELECT word, pos, tok, lead(tok) OVER (PARTITION BY word ORDER BY pos), step FROM contracted
+        SELECT word, toks, costs, list_min(costs), list_position(costs, list_min(costs)) FROM contracted
     )
-), finished AS (SELECT word, max(step) AS step FROM part GROUP BY word)
-SELECT word, pos, tok FROM part JOIN finished USING (word, step) ORDER BY word, pos
+)
+SELECT toks[2:-2] AS toks FROM part WHERE merged = {NEVER} ORDER BY word
 """
 
 DECODE_SQL = """
@@ -89,7 +91,10 @@ class Codec:
 
         self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         self.find = regex.compile(pattern).findall
-        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        single = [bytes([b]) for b in range(256)]
+        self.of_byte = np.array([*map(self.ranks.__getitem__, single), EDGE], np.int32)
+        self.byte_costs = np.full((257, 257), NEVER, np.int32)
+        self.byte_costs[:256, :256] = [[self.ranks.get(a + b, NEVER) for b in single] for a in single]
         pairs, merged = [], []
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
@@ -100,7 +105,7 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", pair=np.array(pairs, np.int64), merged=np.array(merged, np.int32))
         self._table("vocabulary", tok=np.array(list(self.ranks.values()), np.int32), bytes=[t.hex() for t in self.ranks])
-        self.words, self.known, self.known_first = Recent(), Recent(), Recent()
+        self.words, self.known = Recent(), Recent()
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -148,14 +153,20 @@ class Codec:
                 out[i] = self._long_word(w)
         squares = np.cumsum([len(raw[i]) ** 2 for i in short])
         for part in np.split(np.array(short, int), np.flatnonzero(np.diff(squares // SQUARES_PER_QUERY)) + 1) if short else []:
-            sizes = np.array([len(raw[i]) for i in part])
-            pos = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            sizes = np.array([len(raw[i]) + 2 for i in part])
+            ends = np.cumsum(sizes)
+            inside = np.ones(ends[-1], bool)
+            inside[ends - sizes] = inside[ends - 1] = False
+            symbols = np.full(ends[-1], 256)
+            symbols[inside] = np.frombuffer(b"".join(raw[i] for i in part), np.uint8)
+            offsets = np.append(0, ends).astype(np.int32)
             found = self._query(
-                ENCODE_SQL, "start", word=np.repeat(np.arange(len(part), dtype=np.int32), sizes), pos=pos.astype(np.int32),
-                tok=self.of_byte[np.frombuffer(b"".join(raw[i] for i in part), np.uint8)])
-            ends = np.searchsorted(found["word"].to_numpy(), np.arange(1, len(part)))
-            for i, ids in zip(part, np.split(found["tok"].to_numpy(), ends)):
-                out[i] = ids
+                ENCODE_SQL, "start", word=np.arange(len(part), dtype=np.int32),
+                toks=pa.ListArray.from_arrays(offsets, self.of_byte[symbols]),
+                costs=pa.ListArray.from_arrays(offsets, self.byte_costs[symbols, np.roll(symbols, -1)]))["toks"]
+            ids, ends = pc.list_flatten(found).to_numpy(), np.cumsum(pc.list_value_length(found).to_numpy())
+            for i, start, end in zip(part, [0, *ends.tolist()], ends.tolist()):
+                out[i] = ids[start:end]
         return out
 
     def decode(self, pieces: list[np.ndarray]) -> list[bytes]:
@@ -174,11 +185,11 @@ class Codec:
         """Ids (little-endian unsigned 32-bit) and decoded bytes of pieces."""
         words = [self.find(p) for p in pieces]
         self.words.age(CACHED_PIECES)
-        new = [w for w in dict.fromkeys(w for ws in words for w in ws) if self.words.need(w)]
+        new = [w for w in set(chain.from_iterable(words)).difference(self.words) if self.words.need(w)]
         ids = self.encode_words(new)
-        self.words.update(zip(new, zip([i.astype("<u4").tobytes() for i in ids], self.decode(ids))))
+        self.words.update(zip(new, zip([i.tobytes() for i in ids], self.decode(ids))))
         found = [[self.words[w] for w in ws] for ws in words]
-        return [f[0] if len(f) == 1 else (b"".join([i for i, _ in f]), b"".join([b for _, b in f])) for f in found]
+        return [f[0] if len(f) == 1 else _joined(f) for f in found]
 
     def encode_texts(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Ids and decoded bytes of whole texts.
@@ -188,29 +199,25 @@ class Codec:
         blanks next to a space are kept as one piece.
         """
         self.known.age(CACHED_PIECES)
-        self.known_first.age(CACHED_PIECES)
-        cut, whole, new, new_first = [], [], {}, {}
-        for k, text in enumerate(texts):
-            parts = text.split(" ")
-            if len(parts) > 1 and any(not p or p[0].isspace() or p[-1].isspace() for p in parts):
-                whole.append(k)
-                continue
-            cut.append((k, parts))
-            if self.known_first.need(parts[0]):
-                new_first[parts[0]] = None
-            for p in parts[1:]:
-                if p not in self.known and self.known.need(p):
-                    new[p] = None
-        learnt = self._learn([*new_first, *(" " + p for p in new), *(texts[k] for k in whole)])
-        self.known_first.update(zip(new_first, learnt))
-        self.known.update(zip(new, learnt[len(new_first):]))
-        out: list = [None] * len(texts)
-        for k, parts in cut:
-            found = [self.known_first[parts[0]], *map(self.known.__getitem__, parts[1:])]
-            out[k] = b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
-        for k, value in zip(whole, learnt[len(new_first) + len(new):]):
-            out[k] = value
-        return out
+        parts = [text.split(" ") for text in texts]
+        seen: set[str] = set()
+        for first, *rest in parts:
+            seen.update(rest)
+        new = [p for p in seen.difference(self.known) if self.known.need(p)]
+        blank = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
+        new = [p for p in new if p not in blank] if blank else new
+        whole = {k for k, (first, *rest) in enumerate(parts)
+                 if rest and (not first or first[-1].isspace() or blank and not blank.isdisjoint(rest))}
+        heads = [text if k in whole else first for k, (text, (first, *_)) in enumerate(zip(texts, parts))]
+        learnt = self._learn([*heads, *(" " + p for p in new)])
+        self.known.update(zip(new, learnt[len(heads):]))
+        return [head if k in whole else _joined([head, *map(self.known.__getitem__, rest)])
+                for k, (head, (_, *rest)) in enumerate(zip(learnt, parts))]
+
+
+def _joined(found: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
+    ids, decoded = zip(*found) if found else ((), ())
+    return b"".join(ids), b"".join(decoded)
 
 
 @functools.lru_cache(maxsize=1)

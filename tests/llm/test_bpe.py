@@ -47,6 +47,16 @@ def test_long_words_take_the_same_merges():
         assert list(codec._long_word(word[:150].encode())) == list(codec.encode_words([word[:150]])[0])
 
 
+def test_query_holds_one_row_per_word(monkeypatch):
+    codec, library = reference()
+    rng = np.random.RandomState(2)
+    words = ["".join(rng.choice(list("abtheinsé東"), size)) for size in rng.randint(1, 60, 500)]
+    rows, query = [], codec._query
+    monkeypatch.setattr(codec, "_query", lambda sql, name, **columns: rows.append(len(columns["word"])) or query(sql, name, **columns))
+    assert [list(ids) for ids in codec.encode_words(words)] == [library.encode_ordinary(w) for w in words]
+    assert sum(rows) == len(words)
+
+
 def test_empty_table(documents):
     assert bpe.encode_documents(documents([(1, "x")]).where("false"), PATH).count() == 0
 
