@@ -12,9 +12,9 @@ pair drop out. An ordered aggregation over the ids gives the bytes back. Nothing
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import os
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -32,10 +32,20 @@ SQUARES_PER_QUERY = 4_000_000
 LONGEST_ROW_WORD = 200
 #: Pieces, and words, that a task remembers; those not used for longest are forgotten.
 CACHED_PIECES = 200_000
+#: Bytes of text encoded at a time; the strings and query rows of that much are in memory.
+TEXT_BYTES = 1 << 20
 
 #: The token before and after every word, and the cost of pairs that never merge.
 EDGE, NEVER = 16777215, 2147483647
 
+#: Every way to cut a token into two others; bytes are in hexadecimal digits.
+MERGES_SQL = """
+CREATE TABLE merges AS
+SELECT l.tok::BIGINT * 16777216 + r.tok AS pair, whole.tok AS merged
+FROM (SELECT tok, bytes, unnest(range(2, length(bytes), 2)) AS cut FROM vocabulary) whole
+JOIN vocabulary l ON l.bytes = left(whole.bytes, cut) JOIN vocabulary r ON r.bytes = substr(whole.bytes, cut + 1)
+"""
+
 ENCODE_SQL = f"""
 WITH RECURSIVE part(word, toks, costs, merged, place) AS (
     SELECT word, toks, costs, list_min(costs), list_position(costs, list_min(costs)) FROM start
@@ -95,22 +105,12 @@ class Codec:
         self.of_byte = np.array([*map(self.ranks.__getitem__, single), EDGE], np.int32)
         self.byte_costs = np.full((257, 257), NEVER, np.int32)
         self.byte_costs[:256, :256] = [[self.ranks.get(a + b, NEVER) for b in single] for a in single]
-        pairs, merged = [], []
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pairs.append(left * 16777216 + right)
-                    merged.append(rank)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("merges", pair=np.array(pairs, np.int64), merged=np.array(merged, np.int32))
-        self._table("vocabulary", tok=np.array(list(self.ranks.values()), np.int32), bytes=[t.hex() for t in self.ranks])
-        self.words, self.known = Recent(), Recent()
-
-    def _table(self, name: str, **columns) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        self.db.register("given", pa.table({"tok": np.array(list(self.ranks.values()), np.int32), "bytes": [t.hex() for t in self.ranks]}))
+        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
         self.db.unregister("given")
+        self.db.execute(MERGES_SQL)
+        self.words, self.known = Recent(), Recent()
 
     def _query(self, sql: str, name: str, **columns) -> pa.Table:
         self.db.register(name, pa.table(columns))
@@ -220,9 +220,25 @@ def _joined(found: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
     return b"".join(ids), b"".join(decoded)
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(rank_file: bytes, pattern: str) -> Codec:
-    return Codec(rank_file, pattern)
+def encode_batches(rank_file: bytes, pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and decoded bytes for batches of ``(doc_id, text)``.
+
+    Spark keeps a Python worker for later tasks of any kind, so the vocabulary
+    and what was remembered are dropped at the end.
+    """
+    codec = Codec(rank_file, pattern)
+    try:
+        for batch in batches:
+            for part, _ in slices(batch, size=TEXT_BYTES):
+                found = codec.encode_texts([t or "" for t in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([len(i) // 4 for i, _ in found], pa.int64()),
+                     pa.array([i for i, _ in found], pa.binary()), pa.array([d for _, d in found], pa.binary())],
+                    ["doc_id", "n_tokens", "ids", "decoded"])
+    finally:
+        codec.db.close()
+        del codec
+        pa.default_memory_pool().release_unused()
 
 
 def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -238,14 +254,7 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTE
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches):
-        codec = _codec(ranks.value, pattern)
-        for batch in batches:
-            for part, _ in slices(batch):
-                found = codec.encode_texts([t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(i) // 4 for i, _ in found], pa.int64()),
-                     pa.array([i for i, _ in found], pa.binary()), pa.array([d for _, d in found], pa.binary())],
-                    ["doc_id", "n_tokens", "ids", "decoded"])
+        return encode_batches(ranks.value, pattern, batches)
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded binary")
 

@@ -1,6 +1,6 @@
 """Word boundaries and 64-bit hashes for whole Arrow batches of texts, computed with numpy.
 
-A batch is cut into slices of a few megabytes, so memory depends on the slice
+A batch is cut into slices of half a megabyte, so memory depends on the slice
 (or on one text longer than it), not on the batch.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _U = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _TABLE = np.random.RandomState(20).randint(0, 2**63, 256, dtype=np.int64).astype(_U) * _U(2) + _U(1)
@@ -90,13 +90,13 @@ class Texts:
         return hashed
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut a batch into row ranges of about ``SLICE_BYTES`` of text each (one row at least)."""
+def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut a batch into row ranges of about ``size`` bytes of text each (one row at least)."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < batch.num_rows:
         before = sizes[first - 1] if first else 0
-        after = max(first + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        after = max(first + 1, int(np.searchsorted(sizes, before + size, "right")))
         part = batch.slice(first, after - first)
         yield part, Texts(part.column(text))
         first = after

@@ -1,9 +1,11 @@
 """Encoding against the tiktoken library, and exact round trips."""
 
+import gc
 import os
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -57,6 +59,18 @@ def test_query_holds_one_row_per_word(monkeypatch):
     assert sum(rows) == len(words)
 
 
+def test_nothing_stays_in_memory_after_a_task():
+    def codecs():
+        gc.collect()
+        return sum(isinstance(o, bpe.Codec) for o in gc.get_objects())
+
+    before, texts = codecs(), ["some words, some more", "other words"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})
+    coded = bpe.encode_batches(open(PATH, "rb").read(), bpe.SPLIT_PATTERN, [batch])
+    assert [d.decode() for b in coded for d in b["decoded"].to_pylist()] == texts
+    assert codecs() == before
+
+
 def test_empty_table(documents):
     assert bpe.encode_documents(documents([(1, "x")]).where("false"), PATH).count() == 0
 
