@@ -1,12 +1,15 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Tasks split texts into pieces that the split pattern never joins, and look the
-pieces up in a bounded cache. Pieces not seen before are split into words, the
-matches of the pattern. Words not seen before are encoded by a recursive
-DuckDB query inside the task: one row per word holds its tokens and the rank of
-every pair, each step contracts the leftmost pair of lowest rank and joins the
-merge table for the two pairs that this changes, and words without a mergeable
-pair drop out. An ordered aggregation over the ids gives the bytes back. Nothing is shuffled, so a lost executor costs only its own tasks.
+Tasks cut some megabytes of text at a time into pieces that the split pattern
+never joins. Each different piece is split into words, the matches of the
+pattern, and words are looked up in a bounded table of known ones. Words not
+seen before are encoded by a recursive DuckDB query inside the task: one row
+per word holds its tokens and the rank of every pair, each step contracts the
+leftmost pair of lowest rank and joins the merge table for the two pairs that
+this changes, and words without a mergeable pair drop out. An ordered
+aggregation over the ids gives the bytes back. Texts are put together from
+their pieces as whole Arrow columns. Nothing is shuffled, so a lost executor
+costs only its own tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.shipping import ship_package
-from postlens.llm.textkernel import slices
+from postlens.llm.textkernel import Texts, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The recursion keeps a word's tokens of every step, so their number grows with the square of its length.
 SQUARES_PER_QUERY = 4_000_000
 LONGEST_ROW_WORD = 200
-#: Pieces, and words, that a task remembers; those not used for longest are forgotten.
-CACHED_PIECES = 200_000
-#: Bytes of text encoded at a time; the strings and query rows of that much are in memory.
-TEXT_BYTES = 1 << 20
+#: Words that a task remembers, some 60 bytes each; those not used for longest are forgotten.
+CACHED_PIECES = 500_000
+#: Bytes of text encoded at a time; the different words and query rows of that much are in memory.
+TEXT_BYTES = 1 << 22
+
+#: ASCII white space, and the next to last bytes of all other white space in UTF-8.
+_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_MAYBE_BLANK = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 #: The token before and after every word, and the cost of pairs that never merge.
 EDGE, NEVER = 16777215, 2147483647
@@ -69,27 +75,33 @@ FROM ids JOIN vocabulary USING (tok) GROUP BY piece ORDER BY piece
 """
 
 
-class Recent(dict):
-    """A cache of the entries used last. Lookups by ``need`` keep an entry; at most ``limit`` stay."""
+def _follows_text(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is surely not white space."""
+    last, other = (data.take(places - k, mode="wrap") for k in (1, 2))
+    return ~_BLANK[last] & ((last < 128) | ~_MAYBE_BLANK[other])
+
 
-    def __init__(self):
-        super().__init__()
-        self.older: dict = {}
+def cut(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all texts in order, and where among them each text begins and the last one ends.
 
-    def need(self, key) -> bool:
-        """Whether ``key`` is missing; one that was about to be forgotten comes back."""
-        if key in self:
-            return False
-        if key in self.older:
-            self[key] = self.older[key]
-            return False
-        return True
+    A space after a character that is not white space always begins a match of
+    the split pattern, so texts are cut there.
+    """
+    data = texts.data
+    spaces = np.flatnonzero(data == 32)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[spaces[_follows_text(data, spaces)]] = True
+    begins[texts.offsets] = True
+    bounds = np.flatnonzero(begins)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return pieces, np.searchsorted(bounds, texts.offsets)
 
-    def age(self, limit: int) -> None:
-        """Forget what has not been used since the last time that half of ``limit`` was reached."""
-        if len(self) > limit // 2:
-            self.older = dict(self)
-            self.clear()
+
+def joined(values: pa.Array, order: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binary ``values`` in this order, those between two ``bounds`` joined to one."""
+    _, offsets, data = values.take(order).buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends), data])
 
 
 class Codec:
@@ -110,7 +122,8 @@ class Codec:
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
         self.db.unregister("given")
         self.db.execute(MERGES_SQL)
-        self.words, self.known = Recent(), Recent()
+        self.known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary()),
+                               "decoded": pa.array([], pa.large_binary())})
 
     def _query(self, sql: str, name: str, **columns) -> pa.Table:
         self.db.register(name, pa.table(columns))
@@ -143,81 +156,88 @@ class Codec:
             push(i)
         return np.array([self.ranks[p] for p in parts if p], np.int32)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word (one match of the split pattern)."""
-        raw = [w.encode() for w in words]
-        out: list = [None] * len(words)
-        short = [i for i, w in enumerate(raw) if len(w) <= LONGEST_ROW_WORD]
-        for i, w in enumerate(raw):
-            if len(w) > LONGEST_ROW_WORD:
-                out[i] = self._long_word(w)
-        squares = np.cumsum([len(raw[i]) ** 2 for i in short])
-        for part in np.split(np.array(short, int), np.flatnonzero(np.diff(squares // SQUARES_PER_QUERY)) + 1) if short else []:
-            sizes = np.array([len(raw[i]) + 2 for i in part])
-            ends = np.cumsum(sizes)
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Lists of the ids of each word."""
+        sizes = pc.binary_length(words).to_numpy()
+        short = sizes <= LONGEST_ROW_WORD
+        lists = [pa.array([self._long_word(w.encode()) for w in words.filter(pa.array(~short)).to_pylist()], pa.list_(pa.int32()))]
+        texts, sizes = Texts(words.filter(pa.array(short))), sizes[short]
+        steps = np.flatnonzero(np.diff(np.cumsum(sizes ** 2) // SQUARES_PER_QUERY)) + 1
+        for first, after in zip([0, *steps], [*steps, len(sizes)]):
+            ends = np.cumsum(sizes[first:after] + 2)
+            if not len(ends):
+                continue
             inside = np.ones(ends[-1], bool)
-            inside[ends - sizes] = inside[ends - 1] = False
+            inside[np.append(0, ends[:-1])] = inside[ends - 1] = False
             symbols = np.full(ends[-1], 256)
-            symbols[inside] = np.frombuffer(b"".join(raw[i] for i in part), np.uint8)
+            symbols[inside] = texts.data[texts.offsets[first]:texts.offsets[after]]
             offsets = np.append(0, ends).astype(np.int32)
             found = self._query(
-                ENCODE_SQL, "start", word=np.arange(len(part), dtype=np.int32),
+                ENCODE_SQL, "start", word=np.arange(len(ends), dtype=np.int32),
                 toks=pa.ListArray.from_arrays(offsets, self.of_byte[symbols]),
                 costs=pa.ListArray.from_arrays(offsets, self.byte_costs[symbols, np.roll(symbols, -1)]))["toks"]
-            ids, ends = pc.list_flatten(found).to_numpy(), np.cumsum(pc.list_value_length(found).to_numpy())
-            for i, start, end in zip(part, [0, *ends.tolist()], ends.tolist()):
-                out[i] = ids[start:end]
-        return out
-
-    def decode(self, pieces: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each sequence of ids stands for."""
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        if not sizes.sum():
-            return [b""] * len(pieces)
-        found = self._query(DECODE_SQL, "ids", piece=np.repeat(np.arange(len(pieces)), sizes),
-                            pos=np.arange(sizes.sum()), tok=np.concatenate(pieces).astype(np.int32))
-        out = [b""] * len(pieces)
-        for i, value in zip(found["piece"].to_pylist(), found["bytes"].to_pylist()):
-            out[i] = value
-        return out
-
-    def _learn(self, pieces: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids (little-endian unsigned 32-bit) and decoded bytes of pieces."""
-        words = [self.find(p) for p in pieces]
-        self.words.age(CACHED_PIECES)
-        new = [w for w in set(chain.from_iterable(words)).difference(self.words) if self.words.need(w)]
-        ids = self.encode_words(new)
-        self.words.update(zip(new, zip([i.tobytes() for i in ids], self.decode(ids))))
-        found = [[self.words[w] for w in ws] for ws in words]
-        return [f[0] if len(f) == 1 else _joined(f) for f in found]
+            lists += found.cast(pa.list_(pa.int32())).chunks
+        return pa.concat_arrays(lists).take(pa.array(np.argsort(np.argsort(short, kind="stable"))))
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word (one match of the split pattern)."""
+        return [ids.values.to_numpy() for ids in self._merge(pa.array(words, pa.large_string()))]
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """Words with their ids (little-endian unsigned 32-bit) and the bytes that these stand for."""
+        found = self._merge(words)
+        sizes, ids = pc.list_value_length(found).to_numpy(), pc.list_flatten(found).to_numpy()
+        decoded = pa.array([], pa.large_binary())
+        if len(words):
+            decoded = self._query(DECODE_SQL, "ids", piece=np.repeat(np.arange(len(words)), sizes), pos=np.arange(len(ids)),
+                                  tok=ids)["bytes"].cast(pa.large_binary())
+        ends = np.append(0, np.cumsum(sizes)) * 4
+        coded = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
+        return pa.table({"word": words, "ids": coded, "decoded": decoded})
+
+    def _look_up(self, words: pa.Array) -> pa.Table:
+        """A row for each of these different words, which are then the last to be forgotten."""
+        place = pc.index_in(words, self.known["word"])
+        new = place.is_null()
+        table = pa.concat_tables([self.known, self._learn(words.filter(new))]).combine_chunks()
+        place = place.fill_null(0).to_numpy().copy()
+        place[new.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(table))
+        unused = np.ones(len(table), bool)
+        unused[place] = False
+        rows = table.take(pa.array(place))
+        self.known = pa.concat_tables([rows, table.filter(pa.array(unused))])[:CACHED_PIECES].combine_chunks()
+        return rows
+
+    def _split(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words of all pieces in order, and where among them each piece begins and the last one ends."""
+        texts = Texts(pieces)
+        data, bounds = texts.data, texts.offsets
+        # Pieces are searched together up to the next one that a match could join to the piece before it.
+        alone = bounds[:-1][(data[bounds[:-1]] != 32) | ~_follows_text(data, bounds[:-1]) | (bounds[:-1] == 0)].tolist()
+        whole = data.tobytes()
+        words = pa.array([w for i, j in zip(alone, [*alone[1:], len(data)]) for w in self.find(whole[i:j].decode()) if w],
+                         pa.large_string())
+        ends = Texts(words).offsets
+        if ends[-1] == len(data):
+            return words, np.searchsorted(ends, bounds)
+        # The pattern leaves characters out, so places in the text say nothing about places among the words.
+        found = [list(filter(None, self.find(p))) for p in pieces.to_pylist()]
+        return pa.array([w for ws in found for w in ws], pa.large_string()), np.cumsum([0, *map(len, found)])
+
+    def encode(self, texts: Texts) -> tuple[pa.Array, pa.Array]:
+        """Ids and decoded bytes of whole texts."""
+        pieces, text_bounds = cut(texts)
+        pieces = pieces.dictionary_encode()
+        words, piece_bounds = self._split(pieces.dictionary)
+        words = words.dictionary_encode()
+        rows = self._look_up(words.dictionary)
+        return tuple(joined(joined(rows[name].combine_chunks(), words.indices, piece_bounds), pieces.indices, text_bounds)
+                     for name in ("ids", "decoded"))
 
     def encode_texts(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids and decoded bytes of whole texts.
-
-        A single space between two non-blank characters always begins a match
-        of the split pattern, so texts are cut there. Texts with other runs of
-        blanks next to a space are kept as one piece.
-        """
-        self.known.age(CACHED_PIECES)
-        parts = [text.split(" ") for text in texts]
-        seen: set[str] = set()
-        for first, *rest in parts:
-            seen.update(rest)
-        new = [p for p in seen.difference(self.known) if self.known.need(p)]
-        blank = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
-        new = [p for p in new if p not in blank] if blank else new
-        whole = {k for k, (first, *rest) in enumerate(parts)
-                 if rest and (not first or first[-1].isspace() or blank and not blank.isdisjoint(rest))}
-        heads = [text if k in whole else first for k, (text, (first, *_)) in enumerate(zip(texts, parts))]
-        learnt = self._learn([*heads, *(" " + p for p in new)])
-        self.known.update(zip(new, learnt[len(heads):]))
-        return [head if k in whole else _joined([head, *map(self.known.__getitem__, rest)])
-                for k, (head, (_, *rest)) in enumerate(zip(learnt, parts))]
-
-
-def _joined(found: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
-    ids, decoded = zip(*found) if found else ((), ())
-    return b"".join(ids), b"".join(decoded)
+        """The same for a list of texts."""
+        ids, decoded = self.encode(Texts(pa.array(texts, pa.large_string())))
+        return list(zip(ids.to_pylist(), decoded.to_pylist()))
 
 
 def encode_batches(rank_file: bytes, pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +249,10 @@ def encode_batches(rank_file: bytes, pattern: str, batches: Iterable[pa.RecordBa
     codec = Codec(rank_file, pattern)
     try:
         for batch in batches:
-            for part, _ in slices(batch, size=TEXT_BYTES):
-                found = codec.encode_texts([t or "" for t in part.column("text").to_pylist()])
+            for part, texts in slices(batch, size=TEXT_BYTES):
+                ids, decoded = codec.encode(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(i) // 4 for i, _ in found], pa.int64()),
-                     pa.array([i for i, _ in found], pa.binary()), pa.array([d for _, d in found], pa.binary())],
+                    [part.column("doc_id"), pc.divide(pc.binary_length(ids), 4), ids.cast(pa.binary()), decoded.cast(pa.binary())],
                     ["doc_id", "n_tokens", "ids", "decoded"])
     finally:
         codec.db.close()
@@ -248,7 +267,9 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTE
     ``decoded`` the bytes they decode to, which equal the text in UTF-8. A null
     or empty text has no tokens; repeated rows and null ids are kept as they
     are, and other columns are ignored. ``rank_path`` is read by the driver
-    program, and the vocabulary (about a megabyte) is broadcast.
+    program, and the vocabulary (about a megabyte) is broadcast. With any
+    ``pattern``, a space after another character than white space must begin a
+    match, and matches must not depend on what stands before them.
     """
     with open(rank_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())

@@ -59,6 +59,41 @@ def test_query_holds_one_row_per_word(monkeypatch):
     assert sum(rows) == len(words)
 
 
+def test_pieces_are_searched_together():
+    codec, library = reference()
+    text = " ".join(f"word{i} It's" for i in range(2000)) + "\nlast  line "
+    searches, find = [], codec.find
+    codec.find = lambda t: searches.append(t) or find(t)
+    assert list(np.frombuffer(codec.encode_texts([text, text])[1][0], "<u4")) == library.encode_ordinary(text)
+    assert len(searches) < 10
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    codec, _ = reference()
+    first = codec.encode_texts(["some words and more words"])
+    monkeypatch.setattr(codec, "_query", None)
+    assert codec.encode_texts(["some words and more words"]) == first
+
+
+def test_white_space_of_every_kind():
+    codec, library = reference()
+    rng = np.random.RandomState(3)
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = ["".join(rng.choice([*blanks, *" " * 30, *"ab1.'séà東–\u180e\u200b" * 3], size)) for size in rng.randint(0, 40, 3000)]
+    for text, (ids, decoded) in zip(texts, codec.encode_texts(texts)):
+        assert list(np.frombuffer(ids, "<u4")) == library.encode_ordinary(text)
+        assert decoded.decode() == text
+
+
+def test_pattern_that_leaves_characters_out():
+    pattern, texts = r" ?\p{L}+", ["one, two 3 three", "", "12", "two one"]
+    codec = bpe.Codec(open(PATH, "rb").read(), pattern)
+    library = tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=codec.ranks, special_tokens={})
+    found = codec.encode_texts(texts)
+    assert [list(np.frombuffer(ids, "<u4")) for ids, _ in found] == [library.encode_ordinary(t) for t in texts]
+    assert [decoded for _, decoded in found] == [b"one two three", b"", b"", b"two one"]
+
+
 def test_nothing_stays_in_memory_after_a_task():
     def codecs():
         gc.collect()
